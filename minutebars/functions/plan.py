@@ -17,3 +17,27 @@ def evaluate_once(df: DataFrame, **exprs: Column) -> DataFrame:
     """
     packed = F.array(F.struct(*[e.alias(name) for name, e in exprs.items()]))
     return df.select("*", F.inline(packed))
+
+
+def global_position(df: DataFrame, order: list[str], name: str = "position",
+                    partitions: int | None = None) -> DataFrame:
+    """Number rows 0, 1, 2, ... in ``order`` without moving them into one task.
+
+    Rows are range-partitioned on ``order``; each partition counts its rows,
+    the counts (one per partition, so their number is bounded by the
+    partition count) give each partition its offset, and rows are numbered
+    inside their own partition.  ``order`` should be unique.
+    """
+    from pyspark.sql import Window
+
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy("_part").orderBy(*order)
+    return (
+        ranged.join(F.broadcast(offsets), "_part")
+        .withColumn(name, F.col("_offset") + F.row_number().over(inside) - 1)
+        .drop("_part", "_offset")
+    )
