@@ -7,6 +7,7 @@ file whose column types drift fails loudly instead of being re-inferred.
 from pyspark.sql.types import (
     BooleanType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -18,6 +19,7 @@ from pyspark.sql.types import (
 def _struct(spec: str) -> StructType:
     kinds = {
         "string": StringType(),
+        "int": IntegerType(),
         "long": LongType(),
         "double": DoubleType(),
         "ts": TimestampNTZType(),
