@@ -142,17 +142,19 @@ def touched_instruments(incoming: DataFrame) -> DataFrame:
     return incoming.select(*KEY).distinct()
 
 
-def overlay_snapshot(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+def overlay_snapshot(existing: DataFrame, incoming: DataFrame, touched: DataFrame | None = None) -> DataFrame:
     """Upsert incoming bars: incoming wins per minute, nothing is deleted.
 
     ``existing`` carries ``_src_file`` and ``_src_row``.  Instruments without
     incoming rows are returned exactly as stored, duplicates included; for
     the others, each minute keeps the incoming row if any, else the stored
     row that is last in stored order.  Applying the same rows twice gives
-    the same result.
+    the same result.  ``touched`` (the instruments of ``incoming``) can be
+    given when a cheaper source of the same keys exists, such as the key
+    columns of the raw parts that ``incoming`` was compacted from.
     """
     stored = clean_snapshot(existing)
-    touched = touched_instruments(incoming)
+    touched = touched if touched is not None else touched_instruments(incoming)
     untouched = stored.join(touched, KEY, "left_anti").select(*PUBLIC_COLUMNS)
     candidates = stored.join(touched, KEY, "left_semi").select(
         *PUBLIC_COLUMNS, F.lit(0).alias("_side"), "_src_file", "_src_row"
@@ -168,9 +170,10 @@ def overlay_snapshot(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     return merged.unionByName(untouched)
 
 
-def overlay_stats(existing: DataFrame, incoming: DataFrame, after: DataFrame, pairs: DataFrame) -> DataFrame:
+def overlay_stats(existing: DataFrame, incoming: DataFrame, after: DataFrame, pairs: DataFrame,
+                  touched: DataFrame | None = None) -> DataFrame:
     """Per touched instrument: rows before and after, added, deduplicated, overlaps, changes."""
-    touched = touched_instruments(incoming)
+    touched = touched if touched is not None else touched_instruments(incoming)
     before = existing.join(touched, KEY, "left_semi").groupBy(*KEY).agg(F.count(F.lit(1)).alias("rows_before"))
     inc = incoming.groupBy(*KEY).agg(F.count(F.lit(1)).alias("incoming"))
     aft = after.join(touched, KEY, "left_semi").groupBy(*KEY).agg(F.count(F.lit(1)).alias("rows_after"))
@@ -192,6 +195,11 @@ def overlay_stats(existing: DataFrame, incoming: DataFrame, after: DataFrame, pa
     )
 
 
+def raw_instruments(scanned: DataFrame) -> DataFrame:
+    """Instruments present in scanned raw parts, from the key columns alone."""
+    return scanned.select(*KEY).distinct()
+
+
 def input_files(scanned: DataFrame) -> DataFrame:
     """Distinct part files per instrument (two-level: distinct, then count)."""
     return scanned.select(*KEY, "part_file").distinct().groupBy(*KEY).agg(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from minutebars.operators import quality, resample, snapshot
 from minutebars.schemas import PUBLIC_COLUMNS
+from minutebars.session import checkpoint_dir
 from minutebars.sources.tables import read_table, read_with_stored_order
 
 
@@ -59,16 +60,25 @@ def overlap_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overlay_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot after upserting all rebuilt bars."""
-    return snapshot.overlay_snapshot(stored_snapshot(spark, data_dir), _compacted(spark, data_dir))
+    scanned = _scanned(spark, data_dir)
+    return snapshot.overlay_snapshot(stored_snapshot(spark, data_dir), snapshot.compact_parts(scanned),
+                                     snapshot.raw_instruments(scanned))
 
 
 def overlay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per touched instrument: the counts of an overlay of all rebuilt bars."""
+    """Per touched instrument: the counts of an overlay of all rebuilt bars.
+
+    The rebuilt bars feed five branches, so they are materialized once in
+    the shared checkpoint folder instead of being recompacted per branch.
+    """
+    checkpoint_dir(spark)
+    scanned = _scanned(spark, data_dir)
+    touched = snapshot.raw_instruments(scanned)
     existing = stored_snapshot(spark, data_dir)
-    incoming = _compacted(spark, data_dir)
-    after = snapshot.overlay_snapshot(existing, incoming)
+    incoming = snapshot.compact_parts(scanned).checkpoint()
+    after = snapshot.overlay_snapshot(existing, incoming, touched)
     pairs = snapshot.overlap_diff(existing.select(*PUBLIC_COLUMNS), incoming)
-    return snapshot.overlay_stats(existing.select(*PUBLIC_COLUMNS), incoming, after, pairs)
+    return snapshot.overlay_stats(existing.select(*PUBLIC_COLUMNS), incoming, after, pairs, touched)
 
 
 def instrument_profile(spark: SparkSession, data_dir: str) -> DataFrame:
