@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from minutebars.functions.text import strip
+from minutebars.functions.text import after_last, before_last, strip
 
 # Exchange spellings accepted for the three canonical exchanges.
 EXCHANGE_ALIASES = {"SSE": "SH", "SHSE": "SH", "SZSE": "SZ", "BSE": "BJ"}
@@ -19,18 +19,16 @@ EXCHANGES = ["SH", "SZ", "BJ"]
 
 def alias_exchange(c: Column) -> Column:
     """Map exchange aliases to their canonical name; other text passes."""
-    out = c
-    for alias, canonical in EXCHANGE_ALIASES.items():
-        out = F.when(c == alias, F.lit(canonical)).otherwise(out)
-    return out
+    aliases = F.create_map(*[F.lit(x) for pair in EXCHANGE_ALIASES.items() for x in pair])
+    return F.coalesce(F.try_element_at(aliases, c), c)
 
 
 def before_last_dot(c: Column) -> Column:
-    return F.regexp_extract(c, r"(?s)^(.*)\.[^.]*$", 1)
+    return before_last(c, ".")
 
 
 def after_last_dot(c: Column) -> Column:
-    return F.regexp_extract(c, r"(?s)^.*\.([^.]*)$", 1)
+    return after_last(c, ".")
 
 
 def parse_code(raw: Column) -> dict[str, Column]:

@@ -24,3 +24,15 @@ def digits_only(c: Column) -> Column:
 
 def text_or_empty(c: Column) -> Column:
     return F.coalesce(c, F.lit(""))
+
+
+def before_last(c: Column, sep: str) -> Column:
+    """Text before the last ``sep``; empty when ``sep`` does not occur (NULL stays NULL)."""
+    tail = F.substring_index(c, sep, -1)
+    head = c.substr(F.lit(1), F.length(c) - F.length(tail) - F.lit(len(sep)))
+    return F.when(F.instr(c, sep) > 0, head).when(c.isNotNull(), F.lit(""))
+
+
+def after_last(c: Column, sep: str) -> Column:
+    """Text after the last ``sep``; empty when ``sep`` does not occur (NULL stays NULL)."""
+    return F.when(F.instr(c, sep) > 0, F.substring_index(c, sep, -1)).when(c.isNotNull(), F.lit(""))

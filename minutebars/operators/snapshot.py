@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from minutebars.functions.codes import alias_exchange, split_ts_code
 from minutebars.functions.numeric import nan_to_null
-from minutebars.functions.text import strip
+from minutebars.functions.text import before_last, strip
 from minutebars.operators.dedup import keep_last
 from minutebars.schemas import PRICE_COLUMNS, PUBLIC_COLUMNS
 
@@ -27,18 +27,27 @@ TOLERANCE = 1e-7
 
 def part_directory(part_file: Column) -> Column:
     """The part file's folder: everything before the last ``/``."""
-    return F.regexp_extract(part_file, r"^(.*)/[^/]*$", 1)
+    return before_last(part_file, "/")
 
 
-def scan_raw_parts(raw: DataFrame) -> DataFrame:
-    """Every raw bar with its instrument taken from the part's folder name.
+def part_folder_key(part_file: Column) -> tuple[Column, Column]:
+    """Symbol and exchange named by a part's folder (``<symbol>_<exchange>``).
 
-    The folder's last segment splits at its last underscore into symbol and
-    exchange (trimmed, upper-cased, aliased); neither half is checked.
+    The folder's last segment splits at its last underscore; the exchange
+    is trimmed, upper-cased and aliased, and neither half is checked.  Only
+    ``substring_index`` arithmetic runs per row.
     """
-    folder = F.substring_index(part_directory(F.col("part_file")), "/", -1)
-    symbol = F.regexp_extract(folder, r"(?s)^(.*)_[^_]*$", 1)
-    exchange = alias_exchange(F.upper(strip(F.regexp_extract(folder, r"(?s)^.*_([^_]*)$", 1))))
+    folder = F.substring_index(part_directory(part_file), "/", -1)
+    symbol = before_last(folder, "_")
+    exchange = F.when(
+        F.instr(folder, "_") > 0, alias_exchange(F.upper(strip(F.substring_index(folder, "_", -1))))
+    ).when(folder.isNotNull(), F.lit(""))
+    return symbol, exchange
+
+
+def scan_raw_parts(raw: DataFrame) -> DataFrame:
+    """Every raw bar with its instrument taken from the part's folder name."""
+    symbol, exchange = part_folder_key(F.col("part_file"))
     return raw.select(
         symbol.alias("symbol"),
         exchange.alias("exchange"),
