@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from minutebars.operators import coverage as cov
+from minutebars.session import checkpoint_dir, materialize
 from minutebars.sources.calendar import calendar_dates
 from minutebars.sources.tables import read_table
 from minutebars.sources.universe import load_listings
@@ -33,12 +34,22 @@ class CoverageFrames:
 
 def coverage_frames(spark: SparkSession, data_dir: str, floor: _dt.date = cov.DEFAULT_FLOOR,
                     bars: DataFrame | None = None) -> CoverageFrames:
+    """The shared frames of every coverage query.
+
+    The bars are read once into instrument-days; that frame and the
+    calendar (at most instruments x days, never bar-sized) feed several
+    branches each, so they are materialized once in the shared checkpoint
+    folder instead of being recomputed per branch.  Listings and ranges are
+    one row per instrument and cheap to derive again.
+    """
+    checkpoint_dir(spark)
     if bars is None:
         bars = read_table(spark, data_dir, "minute_bars")
     listings = load_listings(read_table(spark, data_dir, "stock_basic"))
-    supplied = calendar_dates(read_table(spark, data_dir, "calendar_docs"), CALENDAR_DOC)
-    days = cov.observed_days(bars)
-    calendar = cov.effective_calendar(supplied, days)
+    supplied = materialize(calendar_dates(read_table(spark, data_dir, "calendar_docs"), CALENDAR_DOC),
+                           "calendar_supplied")
+    days = materialize(cov.observed_days(bars), "observed_days")
+    calendar = materialize(cov.effective_calendar(supplied, days), "effective_calendar")
     ranges = cov.expected_ranges(days, listings, floor)
     expected = cov.expected_days(ranges, calendar)
     missing = cov.missing_days(expected, days)

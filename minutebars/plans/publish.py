@@ -20,7 +20,7 @@ from minutebars.plans import ingest as ingest_plans
 from minutebars.plans import universe as universe_plans
 from minutebars.plans.snapshot import stored_snapshot
 from minutebars.schemas import PUBLIC_COLUMNS, RAW_BARS, TABLES
-from minutebars.session import checkpoint_dir, scratch_dir
+from minutebars.session import checkpoint_dir, materialize, scratch_dir
 from minutebars.sources import files, sinks
 from minutebars.sources.tables import read_table
 from minutebars.sources.universe import load_universe
@@ -206,9 +206,9 @@ def export_run(spark: SparkSession, data_dir: str, root: str | None = None, run_
     skipped = plan.where(F.col("action") == runs.SKIPPED).select("part_file").distinct()
     todo = requests.join(skipped, "part_file", "left_anti")
     checkpoint_dir(spark)
-    decoded = ingest.decode_bars(todo).checkpoint()
-    bars = ingest.to_raw_bars(todo, ingest.clip_to_range(decoded, todo)).checkpoint()
-    outcomes = ingest.ingest_receipts(todo, decoded, bars).checkpoint()
+    decoded = materialize(ingest.decode_bars(todo), "export_decoded")
+    bars = materialize(ingest.to_raw_bars(todo, ingest.clip_to_range(decoded, todo)), "export_raw")
+    outcomes = materialize(ingest.ingest_receipts(todo, decoded, bars), "export_outcomes")
 
     labelled = bars.join(todo.select("request_id", F.concat_ws("_", "requested_start", "requested_end")
                                      .alias("range_label")), "request_id")
@@ -286,7 +286,7 @@ def sync_raw_parts(spark: SparkSession, data_dir: str, mirror: str | None = None
         .when((F.col("_n") == F.col("_tn")) & (F.col("_h") == F.col("_th")), F.lit("present"))
         .otherwise(F.lit("installed"))
     )
-    result = rows.select("run_id", "ts_code", "part_file", outcome.alias("outcome")).checkpoint(eager=True)
+    result = materialize(rows.select("run_id", "ts_code", "part_file", outcome.alias("outcome")), "sync_outcomes")
     installed = result.where(F.col("outcome") == "installed").select("part_file").distinct()
     sinks.write_mirror(raw.join(installed, "part_file", "left_semi"), f"{mirror}/parts")
     receipts = read_table(spark, data_dir, "part_receipts").join(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from minutebars.operators import quality, resample, snapshot
 from minutebars.schemas import PUBLIC_COLUMNS
-from minutebars.session import checkpoint_dir
+from minutebars.session import checkpoint_dir, materialize
 from minutebars.sources.tables import read_table, read_with_stored_order
 
 
@@ -75,7 +75,7 @@ def overlay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     scanned = _scanned(spark, data_dir)
     touched = snapshot.raw_instruments(scanned)
     existing = stored_snapshot(spark, data_dir)
-    incoming = snapshot.compact_parts(scanned).checkpoint()
+    incoming = materialize(snapshot.compact_parts(scanned), "rebuilt_bars")
     after = snapshot.overlay_snapshot(existing, incoming, touched)
     pairs = snapshot.overlap_diff(existing.select(*PUBLIC_COLUMNS), incoming)
     return snapshot.overlay_stats(existing.select(*PUBLIC_COLUMNS), incoming, after, pairs, touched)
