@@ -89,9 +89,14 @@ def to_public_bars(raw: DataFrame) -> DataFrame:
     )
 
 
+# Columns of a deduplicated raw row: its key first, then where it came from, then its values.
+DEDUP_COLUMNS = ["ts_code", "trade_time", "part_file", "row_pos", "asset", "name", "open", "close", "high",
+                 "low", "vol", "amount", "trade_date"]
+
+
 def dedup_keep_last(raw: DataFrame) -> DataFrame:
     """The last raw row per (ts_code, trade_time) by part file, then row position."""
-    return keep_last(raw, ["ts_code", "trade_time"], ["part_file", "row_pos"])
+    return keep_last(raw, ["ts_code", "trade_time"], ["part_file", "row_pos"]).select(*DEDUP_COLUMNS)
 
 
 def compact_parts(scanned: DataFrame) -> DataFrame:
