@@ -1,7 +1,9 @@
 """Reference SQL (DuckDB dialect) stating what some queries return.
 
-Each ``.sql`` file beside the query modules is named for the query it
-checks and reads the tables as views under their own names.
+Each ``.sql`` file in ``sql/`` is named for the query it states and reads
+the tables as views under their own names.  The coverage queries share
+their inputs: ``sql/coverage/_common.sql`` holds the common table
+expressions and each ``sql/coverage/<query>.sql`` the final SELECT.
 """
 
 from __future__ import annotations
@@ -12,4 +14,10 @@ _SQL_DIR = Path(__file__).parent / "sql"
 
 
 def oracle_queries() -> dict[str, str]:
-    return {p.stem: p.read_text(encoding="utf-8") for p in sorted(_SQL_DIR.glob("*.sql"))}
+    out = {p.stem: p.read_text(encoding="utf-8") for p in sorted(_SQL_DIR.glob("*.sql"))}
+    common = (_SQL_DIR / "coverage" / "_common.sql").read_text(encoding="utf-8")
+    for p in sorted((_SQL_DIR / "coverage").glob("*.sql")):
+        if p.stem.startswith("_"):
+            continue
+        out[p.stem] = "WITH " + common.strip() + "\n" + p.read_text(encoding="utf-8")
+    return out
