@@ -35,8 +35,10 @@ def write_raw_parts(raw: DataFrame, root: str) -> None:
 
     Rewriting a request replaces only its own part.
     """
-    _dynamic(raw.select(*RAW_PART_COLUMNS).repartition("ts_code", "range_label")) \
-        .partitionBy("ts_code", "range_label").options(**PARQUET_OPTIONS).parquet(root)
+    n = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = raw.select(*RAW_PART_COLUMNS).repartitionByRange(n, "ts_code", "range_label", "trade_time") \
+        .sortWithinPartitions("ts_code", "range_label", "trade_time")
+    _dynamic(ordered).partitionBy("ts_code", "range_label").options(**PARQUET_OPTIONS).parquet(root)
 
 
 def read_raw_parts(spark: SparkSession, root: str) -> DataFrame:
@@ -76,7 +78,7 @@ def read_snapshot_version(spark: SparkSession, root: str) -> DataFrame:
 
 def write_run_log(rows: DataFrame, run_id: str, root: str) -> None:
     """Append one run's rows under ``run_id``; rewriting a run replaces only that run."""
-    _dynamic(rows.withColumn("run_id", F.lit(run_id)).coalesce(1)).partitionBy("run_id") \
+    _dynamic(rows.withColumn("run_id", F.lit(run_id))).partitionBy("run_id") \
         .options(**PARQUET_OPTIONS).parquet(root)
 
 
@@ -133,9 +135,9 @@ def write_extracts(bars: DataFrame, empty_requests: DataFrame, root: str) -> Non
     gets an empty one-partition write.
     """
     spark = bars.sparkSession
-    data = bars.select("file_name", *EXTRACT_COLUMNS).repartition("file_name").sortWithinPartitions(
-        "file_name", "trade_time"
-    )
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    data = bars.select("file_name", *EXTRACT_COLUMNS).repartitionByRange(n, "file_name", "trade_time") \
+        .sortWithinPartitions("file_name", "trade_time")
     _dynamic(data).partitionBy("file_name").option("header", True).csv(root)
     empty = spark.createDataFrame([], EXTRACT_SCHEMA).repartition(1)
     for row in empty_requests.select("file_name").distinct().toLocalIterator():
@@ -150,8 +152,9 @@ def read_extracts(spark: SparkSession, root: str) -> DataFrame:
 
 def write_mirror(raw: DataFrame, root: str) -> None:
     """Copy raw rows into a mirror dataset, one partition per part file; other parts stay."""
-    _dynamic(raw.withColumn("part", F.col("part_file")).repartition("part")).partitionBy("part") \
-        .options(**PARQUET_OPTIONS).parquet(root)
+    n = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = raw.withColumn("part", F.col("part_file")).repartitionByRange(n, "part", "row_pos")
+    _dynamic(rows).partitionBy("part").options(**PARQUET_OPTIONS).parquet(root)
 
 
 def read_mirror(spark: SparkSession, root: str) -> DataFrame:
