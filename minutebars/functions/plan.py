@@ -41,3 +41,17 @@ def global_position(df: DataFrame, order: list[str], name: str = "position",
         .withColumn(name, F.col("_offset") + F.row_number().over(inside) - 1)
         .drop("_part", "_offset")
     )
+
+
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the input has fewer splits than cores.
+
+    Meant for CPU-heavy per-row work (JSON decoding) on small inputs that
+    arrive as one or two file splits.  A large input already has at least
+    as many splits as cores and is returned unchanged, so no shuffle is
+    added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

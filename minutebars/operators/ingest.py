@@ -131,9 +131,14 @@ def decode_bars(scanned: DataFrame) -> DataFrame:
     return rows.select("response_id", "pos", "trade_time", *fields)
 
 
-def clip_to_range(decoded: DataFrame, scanned: DataFrame) -> DataFrame:
-    """Decoded bars inside their request's range, both ends inclusive."""
-    ranges = scanned.select(
+def clip_to_range(decoded: DataFrame, answers: DataFrame) -> DataFrame:
+    """Decoded bars inside their request's range, both ends inclusive.
+
+    ``answers`` needs only ``response_id``, ``requested_start`` and
+    ``requested_end``; pass the unparsed answer rows so the bodies are not
+    parsed again for this lookup.
+    """
+    ranges = answers.select(
         "response_id",
         ts_from_14(F.col("requested_start")).alias("_start"),
         ts_from_14(F.col("requested_end")).alias("_end"),
@@ -150,14 +155,32 @@ def newest_answers(scanned: DataFrame) -> DataFrame:
     return keep_last(scanned, ["request_id"], ["received_at", "response_id"])
 
 
+def newest_responses(responses: DataFrame) -> DataFrame:
+    """Saved answers reduced to each request's newest one, before any parsing.
+
+    The winner is chosen on the narrow ``(request_id, received_at,
+    response_id)`` columns; the bodies are only semi-joined to the winners
+    (one row per request, which AQE broadcasts by its measured size), so
+    no answer body is shuffled by request and older answers are never parsed.
+    """
+    winners = keep_last(
+        responses.select("request_id", "received_at", "response_id"),
+        ["request_id"],
+        ["received_at", "response_id"],
+    ).select("response_id")
+    return responses.join(winners, "response_id", "left_semi")
+
+
 def to_raw_bars(newest: DataFrame, clipped: DataFrame) -> DataFrame:
     """Raw bars of each request's newest answer: one row per minute, units converted.
 
-    Within a request the bar with the greatest list position wins whole per
-    minute.  ``vol`` is lots times 100 and ``amount`` is rounded, both with
-    NULL as 0 and halves to even; prices stay NULL when missing.
+    ``newest`` needs ``response_id``, ``request_id`` and ``code`` (the
+    unparsed answer rows will do).  Within a request the bar with the
+    greatest list position wins whole per minute.  ``vol`` is lots times
+    100 and ``amount`` is rounded, both with NULL as 0 and halves to even;
+    prices stay NULL when missing.
     """
-    answers = newest.select("response_id", "request_id", F.col("requested_code").alias("ts_code"))
+    answers = newest.select("response_id", "request_id", canonical_code(F.col("code")).alias("ts_code"))
     bars = clipped.join(answers, "response_id")
     bars = keep_last(bars, ["request_id", "trade_time"], ["pos"])
     return bars.select(

@@ -4,21 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from minutebars.functions.plan import spread_if_narrow
 from minutebars.operators import ingest
 from minutebars.sources.tables import read_table
 
 
 def _scanned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.scan_responses(read_table(spark, data_dir, "responses"))
+    return ingest.scan_responses(spread_if_narrow(read_table(spark, data_dir, "responses")))
 
 
 def raw_bars_from_answers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Newest answers, their decoded bars and the resulting raw bars."""
-    scanned = _scanned(spark, data_dir)
-    newest = ingest.newest_answers(scanned)
+    newest_rows = ingest.newest_responses(read_table(spark, data_dir, "responses"))
+    lookup = newest_rows.drop("body")
+    newest = ingest.scan_responses(spread_if_narrow(newest_rows))
     decoded = ingest.decode_bars(newest)
-    clipped = ingest.clip_to_range(decoded, newest)
-    return newest, decoded, ingest.to_raw_bars(newest, clipped)
+    clipped = ingest.clip_to_range(decoded, lookup)
+    return newest, decoded, ingest.to_raw_bars(lookup, clipped)
 
 
 def scan_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +37,8 @@ def decode_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def clip_to_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded bars inside their request's range."""
     scanned = _scanned(spark, data_dir)
-    return ingest.clip_to_range(ingest.decode_bars(scanned), scanned)
+    return ingest.clip_to_range(ingest.decode_bars(scanned),
+                                read_table(spark, data_dir, "responses").drop("body"))
 
 
 def to_raw_bars(spark: SparkSession, data_dir: str) -> DataFrame:

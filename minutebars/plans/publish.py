@@ -185,8 +185,7 @@ def export_run(spark: SparkSession, data_dir: str, root: str | None = None, run_
     """
     root = root or scratch_dir(spark, "export")
     selected = load_universe(read_table(spark, data_dir, "stock_basic"))
-    scanned = ingest.scan_responses(read_table(spark, data_dir, "responses"))
-    newest = ingest.newest_answers(scanned).join(
+    newest = ingest.scan_responses(ingest.newest_responses(read_table(spark, data_dir, "responses"))).join(
         selected.select(F.col("ts_code").alias("requested_code"), "name"), "requested_code", "left_semi"
     )
     symbol, exchange = F.substring_index("requested_code", ".", 1), F.substring_index("requested_code", ".", -1)
