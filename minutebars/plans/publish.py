@@ -20,6 +20,8 @@ from minutebars.plans import ingest as ingest_plans
 from minutebars.plans import universe as universe_plans
 from minutebars.plans.snapshot import stored_snapshot
 from minutebars.schemas import PUBLIC_COLUMNS, RAW_BARS, TABLES
+from minutebars.functions.codes import canonical_code
+from minutebars.functions.plan import spread_if_narrow
 from minutebars.session import checkpoint_dir, materialize, scratch_dir
 from minutebars.sources import files, sinks
 from minutebars.sources.tables import read_table
@@ -181,18 +183,25 @@ def export_run(spark: SparkSession, data_dir: str, root: str | None = None, run_
     written part, decodes the newest answers of the rest into raw parts,
     overlays them on the snapshot, and writes parts, snapshot partitions,
     receipts with overlay statistics, the manifest and the run summary, in
-    that order.
+    that order.  Answers are parsed once and the overlay is computed once:
+    each stage is written to the shared checkpoint folder before the next
+    reads it, so a lost executor costs a re-read rather than a re-parse.
     """
     root = root or scratch_dir(spark, "export")
     selected = load_universe(read_table(spark, data_dir, "stock_basic"))
-    newest = ingest.scan_responses(ingest.newest_responses(read_table(spark, data_dir, "responses"))).join(
-        selected.select(F.col("ts_code").alias("requested_code"), "name"), "requested_code", "left_semi"
-    )
-    symbol, exchange = F.substring_index("requested_code", ".", 1), F.substring_index("requested_code", ".", -1)
-    requests = newest.withColumn(
-        "part_file",
-        F.concat(F.lit("stock/"), symbol, F.lit("_"), exchange, F.lit("/part_"), F.col("requested_start"),
-                 F.lit("_"), F.col("requested_end"), F.lit(".parquet")),
+    newest_rows = ingest.newest_responses(read_table(spark, data_dir, "responses"))
+    code = canonical_code(F.col("code"))
+    symbol, exchange = F.substring_index(code, ".", 1), F.substring_index(code, ".", -1)
+    requests = materialize(
+        newest_rows.drop("body")
+        .withColumn("requested_code", code)
+        .join(selected.select(F.col("ts_code").alias("requested_code")), "requested_code", "left_semi")
+        .withColumn(
+            "part_file",
+            F.concat(F.lit("stock/"), symbol, F.lit("_"), exchange, F.lit("/part_"), F.col("requested_start"),
+                     F.lit("_"), F.col("requested_end"), F.lit(".parquet")),
+        ),
+        "export_requests",
     )
     raw = read_table(spark, data_dir, "raw_bars")
     receipts = read_table(spark, data_dir, "part_receipts")
@@ -201,42 +210,48 @@ def export_run(spark: SparkSession, data_dir: str, root: str | None = None, run_
                         F.lit("stock").alias("asset"), "requested_start", "requested_end",
                         F.col("part_file").alias("raw_file")),
         receipts, raw,
-    ).select(F.col("part_file"), F.col("action"))
+    )
     skipped = plan.where(F.col("action") == runs.SKIPPED).select("part_file").distinct()
-    todo = requests.join(skipped, "part_file", "left_anti")
-    checkpoint_dir(spark)
-    decoded = materialize(ingest.decode_bars(todo), "export_decoded")
-    bars = materialize(ingest.to_raw_bars(todo, ingest.clip_to_range(decoded, todo)), "export_raw")
-    outcomes = materialize(ingest.ingest_receipts(todo, decoded, bars), "export_outcomes")
-
-    labelled = bars.join(todo.select("request_id", F.concat_ws("_", "requested_start", "requested_end")
-                                     .alias("range_label")), "request_id")
+    todo_ids = requests.join(skipped, "part_file", "left_anti").select("response_id", "part_file")
+    answers = materialize(
+        ingest.scan_responses(spread_if_narrow(newest_rows.join(todo_ids.select("response_id"), "response_id",
+                                                                "left_semi"))).drop("body"),
+        "export_answers",
+    )
+    decoded = materialize(ingest.decode_bars(answers), "export_decoded")
+    bars = materialize(ingest.to_raw_bars(answers, ingest.clip_to_range(decoded, answers)), "export_raw")
+    outcomes = materialize(ingest.ingest_receipts(answers, decoded, bars), "export_outcomes")
+
+    labelled = bars.join(
+        requests.select("request_id", F.concat_ws("_", "requested_start", "requested_end").alias("range_label"),
+                        "part_file"),
+        "request_id",
+    )
     sinks.write_raw_parts(labelled, f"{root}/raw")
-    incoming = snapshot.compact_parts(
-        snapshot.scan_raw_parts(
-            labelled.join(requests.select("request_id", "part_file"), "request_id")
-            .withColumn("row_pos", F.lit(0).cast("long"))
-            .select(*[F.col(f.name) if f.name in labelled.columns or f.name in ("part_file", "row_pos")
-                      else F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_BARS.fields])
-        )
+    as_raw = labelled.select(
+        *[F.col(f.name) if f.name in labelled.columns else F.lit(None).cast(f.dataType).alias(f.name)
+          for f in RAW_BARS.fields if f.name != "row_pos"],
+        F.lit(0).cast("long").alias("row_pos"),
     )
+    scanned = snapshot.scan_raw_parts(as_raw)
+    incoming = materialize(snapshot.compact_parts(scanned), "export_incoming")
+    touched = snapshot.raw_instruments(scanned)
     existing = stored_snapshot(spark, data_dir)
-    after = snapshot.overlay_snapshot(existing, incoming)
-    touched = snapshot.touched_instruments(incoming)
-    sinks.write_snapshot(after.join(touched, snapshot.KEY, "left_semi"), f"{root}/snapshot")
-    stats = snapshot.overlay_stats(
-        existing.select(*PUBLIC_COLUMNS), incoming, after, snapshot.overlap_diff(existing.select(*PUBLIC_COLUMNS),
-                                                                              incoming)
+    after = materialize(
+        snapshot.overlay_snapshot(existing, incoming, touched).join(touched, snapshot.KEY, "left_semi"),
+        "export_overlay",
     )
-    sym_ex = F.split("ts_code", r"\.")
-    receipts_out = outcomes.where(F.col("status") == "complete").join(
-        stats.withColumnRenamed("symbol", "_s").withColumnRenamed("exchange", "_e"),
-        (sym_ex.getItem(0) == F.col("_s")) & (sym_ex.getItem(1) == F.col("_e")), "left",
-    ).drop("_s", "_e")
+    sinks.write_snapshot(after, f"{root}/snapshot")
+    stored = existing.select(*PUBLIC_COLUMNS)
+    stats = snapshot.overlay_stats(stored, incoming, after, snapshot.overlap_diff(stored, incoming), touched)
+    keyed = outcomes.where(F.col("status") == "complete").withColumn(
+        "symbol", F.substring_index("ts_code", ".", 1)).withColumn("exchange", F.substring_index("ts_code", ".", -1))
+    receipts_out = keyed.join(stats, snapshot.KEY, "left").drop("symbol", "exchange")
     sinks.write_run_log(receipts_out, run_id, f"{root}/receipts")
 
     names = selected.select(F.col("ts_code").alias("_code"), "name")
-    done = outcomes.join(requests.select("request_id", "part_file"), "request_id").select(
+    done = outcomes.join(todo_ids.join(requests.select("response_id", "request_id"), "response_id"),
+                         "request_id").select(
         "request_id", "ts_code", "status",
         F.when(F.col("status") == "complete", F.lit("downloaded")).alias("resume_action"),
         "rows", F.when(F.col("status") == "complete", F.col("part_file")).alias("raw_file"), "error",
@@ -254,9 +269,10 @@ def export_run(spark: SparkSession, data_dir: str, root: str | None = None, run_
     )
     sinks.write_run_log(manifest, run_id, f"{root}/manifest")
     written = sinks.read_run_log(spark, f"{root}/manifest", manifest.schema).drop("run_id")
-    summary = runs.run_summary(written.withColumn("run_id", F.lit(run_id)).withColumn("asset", F.lit("stock"))
-                               .withColumn("requested_start", F.lit(None).cast("string"))
-                               .withColumn("requested_end", F.lit(None).cast("string")))
+    summary = runs.run_summary(
+        written.withColumn("run_id", F.lit(run_id)).withColumn("asset", F.lit("stock"))
+        .join(requests.select("request_id", "requested_start", "requested_end"), "request_id", "left")
+    )
     sinks.write_json_summary(summary, f"{root}/summary")
     return written
 
