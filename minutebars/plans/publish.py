@@ -132,10 +132,13 @@ def rebuild(spark: SparkSession, data_dir: str, root: str, markers=FORBIDDEN_MAR
     if failures.limit(1).count() > 0:
         raise PublicationBlocked("raw instrument folders cannot be built; no report is written")
     published = read_table(spark, data_dir, "minute_bars")
-    compacted = snapshot.compact_parts(snapshot.scan_raw_parts(raw))
-    new_series = compacted.join(published.select(*snapshot.KEY).distinct(), snapshot.KEY, "left_anti")
+    scanned = snapshot.scan_raw_parts(raw)
+    unpublished = snapshot.raw_instruments(scanned).join(
+        published.select(*snapshot.KEY).distinct(), snapshot.KEY, "left_anti"
+    )
+    new_series = snapshot.compact_parts(scanned.join(unpublished, snapshot.KEY, "left_semi"))
     sinks.write_snapshot(new_series, f"{root}/snapshot")
-    after = snapshot.rebuild_snapshot(compacted, published)
+    after = published.select(*PUBLIC_COLUMNS).unionByName(sinks.read_snapshot(spark, f"{root}/snapshot"))
     frames = coverage_plans.coverage_frames(spark, data_dir, bars=after)
     reports = write_coverage_reports(frames, f"{root}/reports")
     hits = files.scan_markers(files.file_facts(files.list_files(spark, root)), markers)
