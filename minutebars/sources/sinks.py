@@ -129,19 +129,20 @@ EXTRACT_COLUMNS = [f.name for f in EXTRACT_SCHEMA.fields]
 def write_extracts(bars: DataFrame, empty_requests: DataFrame, root: str) -> None:
     """One CSV extract per request under ``file_name=<name>``, ``trade_time`` first.
 
-    Requests with bars are written in one partitioned job, sorted by time.
-    A request without bars gets a header-only file; such requests are a
-    handful per batch of request files, so their names are listed and each
-    gets an empty one-partition write.
+    Requests with bars are written in one range-partitioned job, sorted by
+    time.  Requests without bars get a header-only extract, all in a second
+    single job: one text line (the header) per empty request, partitioned by
+    request, which a CSV reader with a header reads as zero rows.
     """
     spark = bars.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     data = bars.select("file_name", *EXTRACT_COLUMNS).repartitionByRange(n, "file_name", "trade_time") \
         .sortWithinPartitions("file_name", "trade_time")
     _dynamic(data).partitionBy("file_name").option("header", True).csv(root)
-    empty = spark.createDataFrame([], EXTRACT_SCHEMA).repartition(1)
-    for row in empty_requests.select("file_name").distinct().toLocalIterator():
-        empty.write.mode("overwrite").option("header", True).csv(f"{root.rstrip('/')}/file_name={row.file_name}")
+    headers = empty_requests.select("file_name").distinct().select(
+        "file_name", F.lit(",".join(EXTRACT_COLUMNS)).alias("value")
+    )
+    _dynamic(headers).partitionBy("file_name").text(root)
 
 
 def read_extracts(spark: SparkSession, root: str) -> DataFrame:

@@ -95,7 +95,7 @@ def test_extracts_round_trip(spark, sf001):
     cols = ["file_name"] + sinks.EXTRACT_COLUMNS
     assert rows_of(back, cols) == rows_of(answers.select(*cols), cols)
     for r in report.where("empty").collect():
-        files = glob.glob(f"{root}/file_name={r.file_name}/*.csv")
+        files = glob.glob(f"{root}/file_name={r.file_name}/part-*")
         assert files and all(open(p).read().strip() == ",".join(sinks.EXTRACT_COLUMNS) for p in files)
-    for path in glob.glob(f"{root}/file_name=*/*.csv"):
+    for path in glob.glob(f"{root}/file_name=*/part-*"):
         assert open(path).readline().strip().startswith("trade_time,")
