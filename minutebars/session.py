@@ -25,20 +25,28 @@ def apply_recommended_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+_LOCAL_CHECKPOINTS: dict[str, str] = {}
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     A cluster names a folder every executor can reach.  Only when the
-    setting is absent (a local session, as in tests) a fresh folder is made.
+    setting is absent (a local session, as in tests) a fresh local folder is
+    made once per application and registered with ``setCheckpointDir``; the
+    session's configuration itself is never changed.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(configured)
         return configured
-    local = tempfile.mkdtemp(prefix="minutebars-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    app = sc.applicationId
+    if app not in _LOCAL_CHECKPOINTS:
+        _LOCAL_CHECKPOINTS[app] = tempfile.mkdtemp(prefix="minutebars-ckpt-")
+        sc.setCheckpointDir(_LOCAL_CHECKPOINTS[app])
+    return _LOCAL_CHECKPOINTS[app]
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
