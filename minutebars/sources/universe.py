@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from minutebars.functions.codes import alias_exchange, parse_code
 from minutebars.functions.dates import loose_date
-from minutebars.functions.text import blank_to_null, strip, text_or_empty
+from minutebars.functions.text import strip, text_or_empty
 from minutebars.operators.dedup import keep_last
 
 
@@ -111,4 +111,3 @@ def normalize_dates(stock_basic: DataFrame) -> DataFrame:
     )
 
 
-__all__ = ["load_listings", "load_universe", "normalize_codes", "normalize_dates", "blank_to_null"]
