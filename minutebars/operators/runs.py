@@ -247,3 +247,26 @@ def history_boundaries(outcomes: DataFrame) -> DataFrame:
     )
 
 
+class RunFailed(RuntimeError):
+    """Raised when a run, a batch or a publication check did not pass."""
+
+
+def require_success(outcomes: DataFrame, status_col: str = "status", ok_values=("pass", "complete")) -> None:
+    """End with a failure when any row's status is not a passing one.
+
+    For a validation verdict (``pass``/``fail``), a run summary
+    (``complete``/``complete_with_failures``) or a manifest (``complete``/
+    ``failed``).  Only the count of failing rows reaches the driver.
+    """
+    failing = outcomes.where(~F.coalesce(F.col(status_col).isin(*ok_values), F.lit(False))).count()
+    if failing:
+        raise RunFailed(f"{failing} row(s) did not pass")
+
+
+def require_publishable(gate: DataFrame, disclose_partial_day: bool = False) -> None:
+    """Refuse publication unless every check passes, or only the last day is partial and disclosed."""
+    failed = {r["check"] for r in gate.where(~F.col("passed")).select("check").collect()}
+    if disclose_partial_day:
+        failed.discard("last_day_complete")
+    if failed:
+        raise RunFailed("publication refused: " + ", ".join(sorted(failed)))

@@ -109,5 +109,3 @@ def normalize_dates(stock_basic: DataFrame) -> DataFrame:
         loose_date(F.col("list_date")).alias("list_date"),
         loose_date(F.col("delist_date")).alias("delist_date"),
     )
-
-

@@ -163,3 +163,21 @@ def test_marker_and_column_scans(spark):
     lacking = {r.relative: r.missing for r in files.missing_columns(facts, ["a", "b", "c"]).collect()}
     assert lacking == {"data/clean.parquet": ["c"], "data/meta.parquet": ["c"],
                        "data/sub/TUSHARE_copy.parquet": ["c"]}
+
+
+def test_failure_status_helpers(spark):
+    import pytest as _pytest
+
+    from minutebars.operators.runs import RunFailed, require_publishable, require_success
+
+    gate = spark.createDataFrame(
+        [("validation_pass", True, 0), ("layers_agree", True, 0), ("last_day_complete", False, 3)],
+        "check string, passed boolean, detail bigint",
+    )
+    with _pytest.raises(RunFailed):
+        require_publishable(gate)
+    require_publishable(gate, disclose_partial_day=True)
+    verdicts = spark.createDataFrame([("r1", "pass"), ("r2", "fail")], "run_id string, status string")
+    with _pytest.raises(RunFailed):
+        require_success(verdicts)
+    require_success(verdicts.where("status = 'pass'"))
