@@ -179,7 +179,8 @@ def missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(F.col("relative").alias("file"), "table", "missing", "error")
 
 
-def export_run(spark: SparkSession, data_dir: str, root: str | None = None, run_id: str = RUN_ID) -> DataFrame:
+def export_run(spark: SparkSession, data_dir: str, root: str | None = None, run_id: str = RUN_ID,
+               strict: bool = False) -> DataFrame:
     """Run a whole export and return its manifest, one row per request.
 
     Selects listed instruments, skips requests whose receipt matches the
@@ -277,9 +278,32 @@ def export_run(spark: SparkSession, data_dir: str, root: str | None = None, run_
         .join(requests.select("request_id", "requested_start", "requested_end"), "request_id", "left")
     )
     sinks.write_json_summary(summary, f"{root}/summary")
+    if strict:
+        runs.require_success(written)
     return written
 
 
+def validate_batch_job(spark: SparkSession, data_dir: str, root: str | None = None,
+                       strict: bool = True) -> DataFrame:
+    """Validate each asset's latest run: write the verdicts as JSON and the failures as CSV.
+
+    With ``strict`` the job ends with a failure when any asset's verdict is
+    ``fail``, after both files are written.
+    """
+    root = root or scratch_dir(spark, "validation")
+    manifest = read_table(spark, data_dir, "run_manifest")
+    facts = materialize(runs.part_facts(read_table(spark, data_dir, "raw_bars")), "part_facts")
+    latest = manifest.join(runs.latest_runs(manifest), ["asset", "run_id"], "left_semi")
+    checked = materialize(runs.validate_parts(latest, facts), "validated_parts")
+    verdicts = runs.validate_batch(manifest, facts)
+    sinks.write_json_summary(verdicts, f"{root}/summary")
+    sinks.write_csv_report(checked.where(F.col("error").isNotNull()).select("asset", "run_id", "ts_code", "error"),
+                           f"{root}/failures", ["asset", "ts_code"])
+    if strict:
+        runs.require_success(verdicts)
+    return verdicts
+
+
 def sync_raw_parts(spark: SparkSession, data_dir: str, mirror: str | None = None) -> DataFrame:
     """Mirror completed parts and their receipts; class each as installed, present or failed.
 

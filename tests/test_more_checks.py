@@ -181,3 +181,20 @@ def test_failure_status_helpers(spark):
     with _pytest.raises(RunFailed):
         require_success(verdicts)
     require_success(verdicts.where("status = 'pass'"))
+
+
+def test_validate_batch_job_writes_and_fails(spark, sf001):
+    import pytest as _pytest
+
+    from minutebars.operators.runs import RunFailed
+
+    root = tempfile.mkdtemp(prefix="validation-")
+    verdicts = publish.validate_batch_job(spark, sf001, root, strict=False)
+    statuses = {r.status for r in verdicts.collect()}
+    assert spark.read.json(f"{root}/summary").count() == verdicts.count()
+    failures = spark.read.option("header", True).csv(f"{root}/failures")
+    assert failures.columns == ["asset", "run_id", "ts_code", "error"]
+    if "fail" in statuses:
+        assert failures.count() > 0
+        with _pytest.raises(RunFailed):
+            publish.validate_batch_job(spark, sf001, tempfile.mkdtemp(prefix="validation-"))
