@@ -184,6 +184,29 @@ def overlay_snapshot(existing: DataFrame, incoming: DataFrame, touched: DataFram
     return merged.unionByName(untouched)
 
 
+def overlay_parts(existing: DataFrame, scanned: DataFrame) -> DataFrame:
+    """Upsert raw parts directly: the same result as overlaying their compaction.
+
+    Stored rows of touched instruments (precedence: stored order) and the
+    raw rows (precedence: part file, then row position, above any stored
+    row) go through one keep-last, so the parts are compacted and merged in
+    a single shuffle instead of two.
+    """
+    stored = clean_snapshot(existing)
+    touched = raw_instruments(scanned)
+    untouched = stored.join(touched, KEY, "left_anti").select(*PUBLIC_COLUMNS)
+    candidates = stored.join(touched, KEY, "left_semi").select(
+        *PUBLIC_COLUMNS, F.lit(0).alias("_side"), "_src_file", "_src_row"
+    ).unionByName(
+        raw_to_public(scanned).select(
+            *PUBLIC_COLUMNS, F.lit(1).alias("_side"), F.col("part_file").alias("_src_file"),
+            F.col("row_pos").alias("_src_row"),
+        )
+    )
+    merged = keep_last(candidates, BAR_KEY, ["_side", "_src_file", "_src_row"]).select(*PUBLIC_COLUMNS)
+    return merged.unionByName(untouched)
+
+
 def overlay_stats(existing: DataFrame, incoming: DataFrame, after: DataFrame, pairs: DataFrame,
                   touched: DataFrame | None = None) -> DataFrame:
     """Per touched instrument: rows before and after, added, deduplicated, overlaps, changes."""

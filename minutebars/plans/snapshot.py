@@ -60,9 +60,7 @@ def overlap_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overlay_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot after upserting all rebuilt bars."""
-    scanned = _scanned(spark, data_dir)
-    return snapshot.overlay_snapshot(stored_snapshot(spark, data_dir), snapshot.compact_parts(scanned),
-                                     snapshot.raw_instruments(scanned))
+    return snapshot.overlay_parts(stored_snapshot(spark, data_dir), _scanned(spark, data_dir))
 
 
 def overlay_stats(spark: SparkSession, data_dir: str) -> DataFrame:

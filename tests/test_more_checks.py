@@ -198,3 +198,14 @@ def test_validate_batch_job_writes_and_fails(spark, sf001):
         assert failures.count() > 0
         with _pytest.raises(RunFailed):
             publish.validate_batch_job(spark, sf001, tempfile.mkdtemp(prefix="validation-"))
+
+
+def test_single_shuffle_overlay_equals_two_step(spark, data_root):
+    from minutebars.operators import snapshot as snap
+
+    for folder in ("sf0.01", "odd"):
+        data_dir = f"{data_root}/{folder}"
+        existing = stored_snapshot(spark, data_dir)
+        scanned = snap.scan_raw_parts(read_table(spark, data_dir, "raw_bars"))
+        two_step = snap.overlay_snapshot(existing, snap.compact_parts(scanned))
+        assert rows_of(snap.overlay_parts(existing, scanned)) == rows_of(two_step)
