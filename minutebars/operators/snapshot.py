@@ -207,13 +207,28 @@ def overlay_parts(existing: DataFrame, scanned: DataFrame) -> DataFrame:
     return merged.unionByName(untouched)
 
 
-def overlay_stats(existing: DataFrame, incoming: DataFrame, after: DataFrame, pairs: DataFrame,
+def overlay_stats(existing: DataFrame, incoming: DataFrame, after: DataFrame | None, pairs: DataFrame,
                   touched: DataFrame | None = None) -> DataFrame:
-    """Per touched instrument: rows before and after, added, deduplicated, overlaps, changes."""
+    """Per touched instrument: rows before and after, added, deduplicated, overlaps, changes.
+
+    Without ``after`` the rows after the overlay are counted without
+    performing it: distinct stored minutes plus incoming rows minus the
+    incoming minutes that were already stored, all partial aggregates.
+    """
     touched = touched if touched is not None else touched_instruments(incoming)
-    before = existing.join(touched, KEY, "left_semi").groupBy(*KEY).agg(F.count(F.lit(1)).alias("rows_before"))
+    stored = existing.join(touched, KEY, "left_semi")
+    before = stored.groupBy(*KEY).agg(F.count(F.lit(1)).alias("rows_before"))
     inc = incoming.groupBy(*KEY).agg(F.count(F.lit(1)).alias("incoming"))
-    aft = after.join(touched, KEY, "left_semi").groupBy(*KEY).agg(F.count(F.lit(1)).alias("rows_after"))
+    if after is not None:
+        aft = after.join(touched, KEY, "left_semi").groupBy(*KEY).agg(F.count(F.lit(1)).alias("rows_after"))
+    else:
+        minutes = stored.select(*BAR_KEY).distinct().groupBy(*KEY).agg(F.count(F.lit(1)).alias("_minutes"))
+        matched = pairs.select(*BAR_KEY).distinct().groupBy(*KEY).agg(F.count(F.lit(1)).alias("_matched"))
+        aft = inc.join(minutes, KEY, "left").join(matched, KEY, "left").select(
+            *KEY,
+            (F.coalesce(F.col("_minutes"), F.lit(0)) + F.col("incoming")
+             - F.coalesce(F.col("_matched"), F.lit(0))).alias("rows_after"),
+        )
     ov = pairs.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("overlap_rows"), F.count_if("changed").alias("changed_overlap_rows")
     )

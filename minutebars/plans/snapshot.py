@@ -66,17 +66,17 @@ def overlay_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def overlay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per touched instrument: the counts of an overlay of all rebuilt bars.
 
-    The rebuilt bars feed five branches, so they are materialized once in
-    the shared checkpoint folder instead of being recompacted per branch.
+    The rebuilt bars feed several branches, so they are materialized once
+    in the shared checkpoint folder; rows after the overlay are counted from
+    aggregates without performing the overlay.
     """
     checkpoint_dir(spark)
     scanned = _scanned(spark, data_dir)
     touched = snapshot.raw_instruments(scanned)
     existing = stored_snapshot(spark, data_dir)
     incoming = materialize(snapshot.compact_parts(scanned), "rebuilt_bars")
-    after = snapshot.overlay_snapshot(existing, incoming, touched)
     pairs = snapshot.overlap_diff(existing.select(*PUBLIC_COLUMNS), incoming)
-    return snapshot.overlay_stats(existing.select(*PUBLIC_COLUMNS), incoming, after, pairs, touched)
+    return snapshot.overlay_stats(existing.select(*PUBLIC_COLUMNS), incoming, None, pairs, touched)
 
 
 def instrument_profile(spark: SparkSession, data_dir: str) -> DataFrame:

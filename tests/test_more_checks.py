@@ -209,3 +209,18 @@ def test_single_shuffle_overlay_equals_two_step(spark, data_root):
         scanned = snap.scan_raw_parts(read_table(spark, data_dir, "raw_bars"))
         two_step = snap.overlay_snapshot(existing, snap.compact_parts(scanned))
         assert rows_of(snap.overlay_parts(existing, scanned)) == rows_of(two_step)
+
+
+def test_overlay_counts_without_overlay(spark, data_root):
+    from minutebars.operators import snapshot as snap
+    from minutebars.schemas import PUBLIC_COLUMNS
+
+    for folder in ("sf0.01", "odd"):
+        data_dir = f"{data_root}/{folder}"
+        existing = stored_snapshot(spark, data_dir)
+        incoming = snap.compact_parts(snap.scan_raw_parts(read_table(spark, data_dir, "raw_bars")))
+        stored = existing.select(*PUBLIC_COLUMNS)
+        pairs = snap.overlap_diff(stored, incoming)
+        full = snap.overlay_stats(stored, incoming, snap.overlay_snapshot(existing, incoming), pairs)
+        counted = snap.overlay_stats(stored, incoming, None, pairs)
+        assert rows_of(counted) == rows_of(full)
