@@ -100,3 +100,9 @@ def snapshot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     intervals = cov.missing_intervals(f.missing)
     absent = cov.absent_instruments(f.listings, f.days)
     return cov.snapshot_summary(f.bars, f.calendar, report, intervals, absent)
+
+
+def coverage_by_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected, observed and missing instrument-days per exchange and month."""
+    f = coverage_frames(spark, data_dir)
+    return cov.coverage_by_exchange(f.expected, f.days)

@@ -83,3 +83,12 @@ def test_slices_partition_universe(spark, sf001):
     assert slice_universe(listed, 3, 0, limit=0).count() == 0
     first = sorted(everything)[0::3][:2]
     assert sorted(r.ts_code for r in slice_universe(listed, 3, 0, limit=2).collect()) == first
+
+
+def test_coverage_by_exchange_adds_up(spark, sf001):
+    frames = coverage_plans.coverage_frames(spark, sf001)
+    rows = cov.coverage_by_exchange(frames.expected, frames.days).collect()
+    assert sum(r.missing_instrument_days for r in rows) == frames.missing.count()
+    assert sum(r.expected_instrument_days for r in rows) == frames.expected.count()
+    for r in rows:
+        assert r.expected_instrument_days == r.observed_instrument_days + r.missing_instrument_days
