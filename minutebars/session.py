@@ -1,73 +1,43 @@
-"""Session settings the jobs rely on."""
+"""Session settings the jobs rely on, and the shared folder for their intermediate tables."""
 
 from __future__ import annotations
 
-import os
-import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
-
-# Settings every job assumes: exchange wall-clock timestamps are kept as
-# TIMESTAMP_NTZ and never shifted, and AQE re-plans joins from runtime sizes.
-RECOMMENDED_CONF = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
-}
-
-
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Apply the settings the jobs expect to a running session."""
-    for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
-
-
-_LOCAL_CHECKPOINTS: dict[str, str] = {}
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """Return the folder for intermediate tables, which every executor must be able to reach.
 
-    A cluster names a folder every executor can reach.  Only when the
-    setting is absent (a local session, as in tests) a fresh local folder is
-    made once per application and registered with ``setCheckpointDir``; the
-    session's configuration itself is never changed.
+    It is the one named by ``spark.checkpoint.dir`` or set with
+    ``SparkContext.setCheckpointDir``.  A local session without either keeps
+    its tables under its own warehouse folder; on a cluster a missing setting
+    is an error, because a folder of one machine would lose data.
     """
     sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(configured)
-        return configured
-    app = sc.applicationId
-    if app not in _LOCAL_CHECKPOINTS:
-        _LOCAL_CHECKPOINTS[app] = tempfile.mkdtemp(prefix="minutebars-ckpt-")
-        sc.setCheckpointDir(_LOCAL_CHECKPOINTS[app])
-    return _LOCAL_CHECKPOINTS[app]
+    folder = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not folder:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_intermediate"
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(folder)
+    return folder
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared checkpoint folder for one job's outputs."""
-    base = checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    if "://" in base:
-        import uuid
-
-        return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+    """Name a fresh folder under the shared folder for one job's outputs."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df, name: str):
-    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
 
     Cuts the lineage (a lost executor costs a re-read, not a recomputation)
     and computes the frame exactly once; the read-back carries file sizes,
-    so AQE can size joins against it.
+    so AQE can size joins against it.  The tables stay until the owner of the
+    folder clears it, since returned frames may still read them.
     """
     spark = df.sparkSession
     path = scratch_dir(spark, name)

@@ -1,4 +1,6 @@
-"""The checkpoint folder comes from the session, with a local fallback that changes no setting."""
+"""Intermediate tables live in the shared folder that the session names."""
+
+import pytest
 
 from minutebars import session
 
@@ -12,9 +14,9 @@ class _Conf:
 
 
 class _Context:
-    def __init__(self, values):
+    def __init__(self, values, master):
         self.conf = _Conf(values)
-        self.applicationId = f"app-{id(self)}"
+        self.master = master
         self.dir = None
 
     def getConf(self):
@@ -28,22 +30,27 @@ class _Context:
 
 
 class _Session:
-    def __init__(self, values):
-        self.sparkContext = _Context(values)
+    def __init__(self, values, master="spark://host:7077"):
+        self.sparkContext = _Context(values, master)
+        self.conf = _Conf({"spark.sql.warehouse.dir": "/data/warehouse"})
 
 
 def test_configured_folder_is_used():
     s = _Session({"spark.checkpoint.dir": "hdfs://shared/ckpt"})
     assert session.checkpoint_dir(s) == "hdfs://shared/ckpt"
     assert s.sparkContext.dir == "hdfs://shared/ckpt"
+    assert session.scratch_dir(s, "days").startswith("hdfs://shared/ckpt/days-")
+
+
+def test_missing_setting_is_an_error_on_a_cluster():
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        session.checkpoint_dir(_Session({}))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        session.checkpoint_dir(_Session({}, "local-cluster[2,1,1024]"))
 
 
-def test_local_fallback_is_stable_per_application():
-    s = _Session({})
-    first = session.checkpoint_dir(s)
-    assert first == session.checkpoint_dir(s)
-    assert s.sparkContext.dir == first
-    assert "spark.checkpoint.dir" not in s.sparkContext.conf.values
+def test_local_session_uses_its_warehouse():
+    assert session.checkpoint_dir(_Session({}, "local[4]")) == "/data/warehouse/_intermediate"
 
 
 def test_real_session_folder(spark):
