@@ -121,7 +121,7 @@ def _pack(vocabulary: str, end_id: int, size: int):
         for batch in batches:
             for start, stop in slices(batch["text"]):
                 part = batch.slice(start, stop - start)
-                for doc_id, found in zip(part["doc_id"].to_pylist(), encoder(vocabulary).encode(part["text"].to_pylist())):
+                for doc_id, found in zip(part["doc_id"].to_pylist(), encoder(vocabulary).encode(part["text"])):
                     ids = np.append(found, np.uint32(end_id)).astype("<u4")
                     give(packer.add(_Piece(doc_id, ids, 0, len(ids))))
                 if rows:

@@ -55,7 +55,9 @@ def pack(ids: np.ndarray, doc_ids: list[int], sizes: list[int]) -> bytes:
     bodies: list[bytes] = [b""] * count
     for width in np.unique(index["width"]):
         rows = np.flatnonzero(index["width"] == width)
-        bits = np.unpackbits(over[rows].astype("<u4").view(np.uint8).reshape(-1, BLOCK, 4), axis=2, bitorder="little")
+        used = -(-int(width) // 8)
+        bits = np.unpackbits(over[rows].astype("<u4").view(np.uint8).reshape(-1, BLOCK, 4)[:, :, :used], axis=2,
+                             bitorder="little")
         packed = np.packbits(bits[:, :, :width].reshape(len(rows), -1), axis=1, bitorder="little")
         for row, body in zip(rows.tolist(), packed):
             bodies[row] = body.tobytes()
@@ -86,9 +88,11 @@ def unpack(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     for width in np.unique(index["width"]):
         rows = np.flatnonzero(index["width"] == width)
         body = raw[index["start"][rows].astype(int)[:, None] + np.arange(16 * int(width))]
-        bits = np.zeros((len(rows), BLOCK, 32), np.uint8)
-        bits[:, :, :width] = np.unpackbits(body, axis=1, bitorder="little").reshape(len(rows), BLOCK, width)
-        out[rows] = np.packbits(bits, axis=2, bitorder="little").view("<u4")[:, :, 0]
+        used = -(-int(width) // 8)
+        bits = np.unpackbits(body, axis=1, bitorder="little").reshape(len(rows), BLOCK, width)
+        values = np.zeros((len(rows), BLOCK, 4), np.uint8)
+        values[:, :, :used] = np.packbits(bits, axis=2, bitorder="little")
+        out[rows] = values.view("<u4")[:, :, 0]
     for row in np.flatnonzero(index["exceptions"]):
         entry = index[row]
         listed = np.frombuffer(data, _EXCEPTION, entry["exceptions"], int(entry["start"]) + 16 * int(entry["width"]))
@@ -113,7 +117,7 @@ def _write(folder: str, vocabulary: str, end_id: int):
         for batch in batches:
             for start, stop in slices(batch["text"]):
                 piece = batch.slice(start, stop - start)
-                for doc_id, found in zip(piece["doc_id"].to_pylist(), encoder(vocabulary).encode(piece["text"].to_pylist())):
+                for doc_id, found in zip(piece["doc_id"].to_pylist(), encoder(vocabulary).encode(piece["text"])):
                     ids += [found, np.array([end_id], np.uint32)]
                     doc_ids.append(doc_id)
                     sizes.append(len(found) + 1)

@@ -9,6 +9,8 @@ from functools import cache
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 KNOWN_WORDS = 1 << 20
 
@@ -19,9 +21,11 @@ _PIECES = re.compile(rf"[ \n]?[{_LETTERS}]+(?=[.,\n ])|[ \n]*[^ \n]+|[ \n]+")
 _PLAIN = re.compile(rf" [{_LETTERS}]+")
 # Most texts have the same pieces when simply split at spaces, after one is set before each of these marks.
 _MARKS = (",", ".", "\n")
-_UNUSUAL = re.compile(rf"[^{_LETTERS}0-9][.,]|[ \n][ \n]|[ \n]\Z|\A[ \n.,]")
+_UNUSUAL = rf"[^{_LETTERS}0-9][.,]|[ \n][ \n]|[ \n]\z|\A[ \n.,]|\A\z"
+# Stands at the start of a text, whose first word has no space before it.
+_START = "\x01"
 # Other white space and special tokens can tie neighbouring pieces together; such texts are encoded whole.
-_TIES = ["<|", *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n")]
+_TIES = r"<\||[\x01\t\x0b-\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
 
 def tokenizer_file(name: str) -> str:
@@ -29,21 +33,14 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _split(text: str) -> list[str]:
-    """The pieces of a text.  A piece that follows a space is written without it, any other that has no mark at its
-    start with one more space."""
-    if _UNUSUAL.search(text):
-        return [piece[1:] if piece[0] == " " and piece[1:2] not in ("", " ", *_MARKS) else
-                piece if piece[0] in _MARKS else " " + piece for piece in _PIECES.findall(text)]
-    for mark in _MARKS:
-        text = text.replace(mark, " " + mark)
-    pieces = text.split(" ")
-    pieces[0] = " " + pieces[0]
-    return pieces
+def _written(piece: str) -> str:
+    """A piece as it stands in the text.  Pieces are named without the space before them, unless a mark or the start of
+    the text shows that there is none."""
+    return piece[1:] if piece[0] == _START else piece if piece[0] in _MARKS else " " + piece
 
 
-def _written(piece: str) -> str:
-    return piece[1:] if piece[0] == " " else piece if piece[0] in _MARKS else " " + piece
+def _named(written: str) -> str:
+    return written[1:] if written[0] == " " and written[1:2] not in ("", *_MARKS) else _START + written
 
 
 class _Numbers(dict):
@@ -98,17 +95,31 @@ class Encoder:
         self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(sizes)])
         self._ids = np.concatenate([self._ids, flat])
 
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """Yield the ids of each text."""
+    def _pieces(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Numbers of the pieces of texts without unusual places, each different piece looked up once."""
+        texts = pc.binary_join_element_wise(_START, texts, "")
+        for mark in _MARKS:
+            texts = pc.replace_substring(texts, mark, " " + mark)
+        parts = pc.split_pattern(texts, " ")
+        found = parts.flatten().dictionary_encode()
+        number = np.fromiter(map(self._number.__getitem__, found.dictionary.to_pylist()), np.int64)[np.asarray(found.indices)]
+        return np.split(number, np.cumsum(pc.list_value_length(parts))[:-1])
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Yield the ids of each text of a column without nulls."""
         if len(self._number) > KNOWN_WORDS:
             self._forget()
-        numbers = [None if any(tie in text for tie in _TIES) else
-                   np.fromiter(map(self._number.__getitem__, _split(text) if text else ()), np.int64) for text in texts]
+        tied, unusual = (np.asarray(pc.match_substring_regex(texts, x)) for x in (_TIES, _UNUSUAL))
+        usual = texts.filter(pa.array(~tied & ~unusual))
+        simple = iter(self._pieces(usual) if len(usual) else ())
+        numbers = [None if is_tied else next(simple) if not is_unusual else
+                   np.fromiter(map(self._number.__getitem__, map(_named, _PIECES.findall(text.as_py()))), np.int64)
+                   for text, is_tied, is_unusual in zip(texts, tied, unusual)]
         if self._number.fresh:
             self._learn()
         for text, number in zip(texts, numbers):
             if number is None:
-                yield np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+                yield np.array(self._tokenizer.encode(text.as_py(), add_special_tokens=False).ids, np.uint32)
                 continue
             start, size = self._ends[number], self._ends[number + 1] - self._ends[number]
             ends = np.cumsum(size)
