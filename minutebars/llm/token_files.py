@@ -5,11 +5,12 @@ id is subtracted, the rest is packed at a width that fits most of the block, and
 the few larger values keep their upper bits in an exception list.
 
 File layout, little-endian:
-    8 bytes   magic ``PFORIDS1``
-    blocks    packed bits, then exceptions: a position byte and 4 upper bytes each
-    index     16 bytes a block: start in the file (8), least id (4), width (1), exceptions (1), unused (2)
-    documents 16 bytes each: doc_id (8) and number of ids (8)
-    24 bytes  numbers of ids, blocks and documents
+    8 bytes     magic ``PFORIDS1``
+    blocks      packed bits, blocks of one width together
+    exceptions  in the order of their blocks: a position byte and 4 upper bytes each
+    index       16 bytes a block: start in the file (8), least id (4), width (1), exceptions (1), unused (2)
+    documents   16 bytes each: doc_id (8) and number of ids (8)
+    24 bytes    numbers of ids, blocks and documents
 """
 
 from __future__ import annotations
@@ -52,24 +53,19 @@ def pack(ids: np.ndarray, doc_ids: list[int], sizes: list[int]) -> bytes:
     index["width"] = np.ceil(np.log2(np.partition(over, place, axis=1)[:, place].astype(np.float64) + 1)) if count else 0
     upper = (over.astype(np.uint64) >> index["width"][:, None].astype(np.uint64)).astype(np.uint32)
     index["exceptions"] = np.count_nonzero(upper, axis=1)
-    bodies: list[bytes] = [b""] * count
-    for width in np.unique(index["width"]):
+    parts, at = [MAGIC], len(MAGIC)
+    for width in np.unique(index["width"]).tolist():
         rows = np.flatnonzero(index["width"] == width)
-        used = -(-int(width) // 8)
+        used = -(-width // 8)
         bits = np.unpackbits(over[rows].astype("<u4").view(np.uint8).reshape(-1, BLOCK, 4)[:, :, :used], axis=2,
                              bitorder="little")
-        packed = np.packbits(bits[:, :, :width].reshape(len(rows), -1), axis=1, bitorder="little")
-        for row, body in zip(rows.tolist(), packed):
-            bodies[row] = body.tobytes()
-    at, position = np.nonzero(upper)
-    listed = np.zeros(len(at), _EXCEPTION)
-    listed["position"], listed["upper"] = position, upper[at, position]
-    ends = np.cumsum(index["exceptions"], dtype=int)
-    parts = [MAGIC]
-    for body, end, number in zip(bodies, ends.tolist(), index["exceptions"].tolist()):
-        parts += [body, listed[end - number:end].tobytes()]
-    lengths = 16 * index["width"].astype(np.int64) + _EXCEPTION.itemsize * index["exceptions"].astype(np.int64)
-    index["start"] = len(MAGIC) + np.cumsum(lengths) - lengths
+        parts.append(np.packbits(bits[:, :, :width].reshape(len(rows), -1), axis=1, bitorder="little").tobytes())
+        index["start"][rows] = at + np.arange(len(rows)) * (BLOCK // 8 * width)
+        at += len(parts[-1])
+    block, position = np.nonzero(upper)
+    exceptions = np.zeros(len(block), _EXCEPTION)
+    exceptions["position"], exceptions["upper"] = position, upper[block, position]
+    parts.append(exceptions.tobytes())
     owners = np.zeros(len(doc_ids), _DOCUMENT)
     owners["doc_id"], owners["ids"] = doc_ids, sizes
     return b"".join([*parts, index.tobytes(), owners.tobytes(), np.array([len(ids), count, len(doc_ids)], "<u8").tobytes()])
@@ -93,10 +89,10 @@ def unpack(data: bytes) -> tuple[np.ndarray, np.ndarray]:
         values = np.zeros((len(rows), BLOCK, 4), np.uint8)
         values[:, :, :used] = np.packbits(bits, axis=2, bitorder="little")
         out[rows] = values.view("<u4")[:, :, 0]
-    for row in np.flatnonzero(index["exceptions"]):
-        entry = index[row]
-        listed = np.frombuffer(data, _EXCEPTION, entry["exceptions"], int(entry["start"]) + 16 * int(entry["width"]))
-        out[row, listed["position"]] |= listed["upper"] << np.uint32(entry["width"])
+    number = index["exceptions"].astype(int)
+    exceptions = np.frombuffer(data, _EXCEPTION, number.sum(), at - index.nbytes - number.sum() * _EXCEPTION.itemsize)
+    block = np.repeat(np.arange(count), number)
+    out[block, exceptions["position"]] |= exceptions["upper"] << index["width"][block].astype(np.uint32)
     return (out + index["least"][:, None]).reshape(-1)[:total], documents_
 
 
