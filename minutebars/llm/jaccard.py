@@ -36,7 +36,7 @@ from minutebars.llm.components import connected_components
 from minutebars.llm.words import documents, shingle_sets, slices, words_of
 from minutebars.session import materialize
 
-BLOCK_SHINGLES = 1 << 20
+BLOCK_SHINGLES = 1 << 19
 BLOCK_DOCUMENTS = (1 << 16) - 1
 
 # Rows between the steps: either the shingles that a block has in one hash range, or (where ids is set) the
@@ -47,6 +47,16 @@ _PACKED_DDL = ("range int, block long, grams binary, counts binary, members bina
 _SETS_DDL = "doc_id long, size long, digest binary, shared binary, prefix array<struct<gram: long, rest: long>>"
 
 
+def _planes(grams: np.ndarray) -> bytes:
+    """Sorted shingles byte by byte, first all highest bytes: these repeat, so the shuffle can compress them."""
+    return grams.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _grams(rows: pa.Table) -> np.ndarray:
+    parts = [np.frombuffer(x, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel() for x in rows["grams"].to_pylist()]
+    return np.concatenate([np.zeros(0, np.uint64), *parts])
+
+
 def _block_rows(block: int, ids: list[int], sets: list[np.ndarray], ranges: int) -> pa.RecordBatch:
     sizes = np.array([len(s) for s in sets], np.uint32)
     grams = np.concatenate(sets)
@@ -60,11 +70,11 @@ def _block_rows(block: int, ids: list[int], sets: list[np.ndarray], ranges: int)
     of_range = ((distinct >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
     cuts = np.flatnonzero(np.diff(of_range)) + 1
     starts = np.concatenate([[0], cuts]).astype(int) if len(distinct) else []
-    rows = [{"range": int(of_range[a]), "block": block, "grams": distinct[a:b].tobytes(),
+    rows = [{"range": int(of_range[a]), "block": block, "grams": _planes(distinct[a:b]),
              "counts": counts[a:b].tobytes(), "members": holder[a:b].tobytes()}
             for a, b in zip(starts, [*starts[1:], len(distinct)])]
     digests = b"".join(hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets)
-    rows.append({"range": block % ranges, "block": block, "grams": grams[~first].tobytes(), "counts": sizes.tobytes(),
+    rows.append({"range": block % ranges, "block": block, "grams": _planes(grams[~first]), "counts": sizes.tobytes(),
                  "members": member[~first].tobytes(), "ids": np.array(ids, np.int64).tobytes(), "digests": digests})
     return pa.RecordBatch.from_pylist(rows, _PACKED)
 
@@ -96,7 +106,7 @@ def _count_range(rows: pa.Table) -> pa.Table:
     """Sum the counts of one hash range and answer every block with those of its shingles that several documents have."""
     own = rows.filter(pc.is_valid(rows["ids"]))
     asked = rows.filter(pc.is_null(rows["ids"]))
-    grams, counts = _array(asked, "grams", np.uint64), _array(asked, "counts", np.uint32)
+    grams, counts = _grams(asked), _array(asked, "counts", np.uint32)
     members = _array(asked, "members", np.uint16)
     order = np.argsort(grams, kind="stable")
     first = np.ones(len(grams), bool)
@@ -110,7 +120,7 @@ def _count_range(rows: pa.Table) -> pa.Table:
     for block, a, b in zip(asked["block"].to_pylist(), [0, *ends[:-1]], ends):
         keep = total[a:b] > 1
         if keep.any():
-            answers.append({"block": block, "grams": grams[a:b][keep].tobytes(), "counts": total[a:b][keep].tobytes(),
+            answers.append({"block": block, "grams": _planes(grams[a:b][keep]), "counts": total[a:b][keep].tobytes(),
                             "members": members[a:b][keep].tobytes()})
     return pa.concat_tables([own, pa.Table.from_pylist(answers, _PACKED)])
 
@@ -120,9 +130,9 @@ def _prefixes(percent: int):
         own = rows.filter(pc.is_valid(rows["ids"]))
         answers = rows.filter(pc.is_null(rows["ids"]))
         ids, sizes = _array(own, "ids", np.int64), _array(own, "counts", np.uint32).astype(np.int64)
-        grams, total = _array(answers, "grams", np.uint64), _array(answers, "counts", np.uint64)
+        grams, total = _grams(answers), _array(answers, "counts", np.uint64)
         order = np.argsort(grams)
-        again = _array(own, "grams", np.uint64)
+        again = _grams(own)
         total_again = total[order][np.searchsorted(grams, again, sorter=order)] if len(again) else total[:0]
         grams, total = np.concatenate([grams, again]), np.concatenate([total, total_again])
         member = np.concatenate([_array(answers, "members", np.uint16), _array(own, "members", np.uint16)])

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-KNOWN_WORDS = 1 << 20
+KNOWN_WORDS = 1 << 19
 
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 # A word with the white space before it, ending early at a comma or full stop.  Tokens never reach over the ends of

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 21
 _BYTE_BASE = 0x9E3779B97F4A7C15
 _BYTE_INVERSE = pow(_BYTE_BASE, -1, 1 << 64)
 _WORD_BASE = 0xD1342543DE82EF95
