@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from minutebars.session import materialize
+
 
 def evaluate_once(df: DataFrame, **exprs: Column) -> DataFrame:
     """Add columns whose expressions are computed exactly once per row.
@@ -23,15 +25,15 @@ def global_position(df: DataFrame, order: list[str], name: str = "position",
                     partitions: int | None = None) -> DataFrame:
     """Number rows 0, 1, 2, ... in ``order`` without moving them into one task.
 
-    Rows are range-partitioned on ``order``; each partition counts its rows,
-    the counts (one per partition, so their number is bounded by the
-    partition count) give each partition its offset, and rows are numbered
-    inside their own partition.  ``order`` should be unique.
+    Rows are range-partitioned on ``order`` and written with the number of
+    their partition, because a second run of the same partitioning may cut
+    elsewhere.  Each partition counts its rows, the counts (one per partition,
+    so their number is bounded by the partition count) give each partition its
+    offset, and rows are numbered inside their own partition.  ``order`` should
+    be unique.
     """
-    from pyspark.sql import Window
-
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    ranged = materialize(df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()), "positions")
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
@@ -43,15 +45,6 @@ def global_position(df: DataFrame, order: list[str], name: str = "position",
     )
 
 
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the input has fewer splits than cores.
-
-    Meant for CPU-heavy per-row work (JSON decoding) on small inputs that
-    arrive as one or two file splits.  A large input already has at least
-    as many splits as cores and is returned unchanged, so no shuffle is
-    added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def spread(df: DataFrame) -> DataFrame:
+    """Deal rows out evenly before costly work on each, such as JSON decoding, however few files they come from."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))

@@ -36,3 +36,13 @@ def before_last(c: Column, sep: str) -> Column:
 def after_last(c: Column, sep: str) -> Column:
     """Text after the last ``sep``; empty when ``sep`` does not occur (NULL stays NULL)."""
     return F.when(F.instr(c, sep) > 0, F.substring_index(c, sep, -1)).when(c.isNotNull(), F.lit(""))
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether a text is one JSON object with nothing but white space around it.
+
+    Spark's JSON functions ignore what follows a value, so the text is also read
+    as the only item of a list.
+    """
+    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")) == 1
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone, F.lit(False))

@@ -16,6 +16,7 @@ from minutebars.functions.codes import canonical_code
 from minutebars.functions.dates import ts_from_14
 from minutebars.functions.numeric import round_half_even
 from minutebars.functions.plan import evaluate_once
+from minutebars.functions.text import is_json_object
 from minutebars.operators.dedup import keep_last
 
 ENVELOPE = (
@@ -23,6 +24,7 @@ ENVELOPE = (
     "params:struct<last:string,result:array<string>>>"
 )
 BAR_FIELDS = ["open", "high", "low", "close", "volume", "amount"]
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 # Shares per lot: terminal volumes are in lots of 100 shares.
 LOT_SIZE = 100
 
@@ -38,7 +40,7 @@ def scan_responses(responses: DataFrame) -> DataFrame:
     with_env = evaluate_once(
         responses,
         _env=F.from_json("body", ENVELOPE),
-        _is_object=F.json_object_keys("body").isNotNull(),
+        _is_object=is_json_object(F.col("body")),
     ).withColumn("_result", F.col("_env.params.result"))
     requested = canonical_code(F.col("code"))
     answer_code = F.upper(F.try_element_at("_result", F.lit(1)))
@@ -78,7 +80,7 @@ def _bar_time(text: Column) -> Column:
 def _number(text: Column) -> Column:
     """A finite double from JSON text, else NULL (numeric strings count)."""
     unquoted = F.regexp_replace(text, r'^"(.*)"\z', "$1")
-    value = unquoted.try_cast("double")
+    value = F.when(unquoted.rlike(NUMBER), unquoted.try_cast("double"))
     return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
 
 

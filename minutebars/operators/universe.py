@@ -114,22 +114,9 @@ def slice_universe(universe: DataFrame, num_slices: int, index: int, limit: int
     return chosen.drop("_pos")
 
 
-def distinct_codes(codes: DataFrame, column: str = "ts_code", strict: bool = False) -> DataFrame:
-    """The sorted distinct canonical codes of an explicit list.
-
-    If any code is NULL or invalid the call fails: with ``strict`` the job
-    raises, otherwise it returns no rows.
-    """
+def distinct_codes(codes: DataFrame, column: str = "ts_code") -> DataFrame:
+    """The distinct canonical codes of an explicit list.  The job fails if any code is NULL or invalid."""
     parsed = parse_code(F.col(column))
-    rows = codes.select(
-        parsed["ts_code"].alias("ts_code"), parsed["symbol"].alias("symbol"), parsed["exchange"].alias("exchange")
-    )
-    invalid = rows.where(F.col("ts_code").isNull())
-    if strict:
-        rows = rows.select(
-            F.when(F.col("ts_code").isNull(), F.raise_error(F.lit("invalid instrument code"))).otherwise(
-                F.col("ts_code")).alias("ts_code"),
-            "symbol",
-            "exchange",
-        )
-    return rows.where(~invalid.exists()).distinct()
+    valid = F.when(parsed["ts_code"].isNull(), F.raise_error(F.lit("invalid instrument code"))).otherwise(parsed["ts_code"])
+    return codes.select(valid.alias("ts_code"), parsed["symbol"].alias("symbol"),
+                        parsed["exchange"].alias("exchange")).distinct()

@@ -4,20 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from minutebars.functions.plan import spread_if_narrow
+from minutebars.functions.plan import spread
 from minutebars.operators import ingest
 from minutebars.sources.tables import read_table
 
 
 def _scanned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.scan_responses(spread_if_narrow(read_table(spark, data_dir, "responses")))
+    return ingest.scan_responses(spread(read_table(spark, data_dir, "responses")))
 
 
 def raw_bars_from_answers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Newest answers, their decoded bars and the resulting raw bars."""
     newest_rows = ingest.newest_responses(read_table(spark, data_dir, "responses"))
     lookup = newest_rows.drop("body")
-    newest = ingest.scan_responses(spread_if_narrow(newest_rows))
+    newest = ingest.scan_responses(spread(newest_rows))
     decoded = ingest.decode_bars(newest)
     clipped = ingest.clip_to_range(decoded, lookup)
     return newest, decoded, ingest.to_raw_bars(lookup, clipped)

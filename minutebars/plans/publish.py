@@ -21,7 +21,7 @@ from minutebars.plans import universe as universe_plans
 from minutebars.plans.snapshot import stored_snapshot
 from minutebars.schemas import PUBLIC_COLUMNS, RAW_BARS, TABLES
 from minutebars.functions.codes import canonical_code
-from minutebars.functions.plan import spread_if_narrow
+from minutebars.functions.plan import spread
 from minutebars.session import checkpoint_dir, materialize, scratch_dir
 from minutebars.sources import files, sinks
 from minutebars.sources.tables import read_table
@@ -218,7 +218,7 @@ def export_run(spark: SparkSession, data_dir: str, root: str | None = None, run_
     skipped = plan.where(F.col("action") == runs.SKIPPED).select("part_file").distinct()
     todo_ids = requests.join(skipped, "part_file", "left_anti").select("response_id", "part_file")
     answers = materialize(
-        ingest.scan_responses(spread_if_narrow(newest_rows.join(todo_ids.select("response_id"), "response_id",
+        ingest.scan_responses(spread(newest_rows.join(todo_ids.select("response_id"), "response_id",
                                                                 "left_semi"))).drop("body"),
         "export_answers",
     )

@@ -62,5 +62,5 @@ def slice_universe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Canonical distinct codes of the active ETF list; empty if any is invalid."""
+    """Canonical distinct codes of the active ETF list; fails if any is invalid."""
     return universe.distinct_codes(read_table(spark, data_dir, "active_etfs"))

@@ -33,10 +33,12 @@ def _dynamic(df: DataFrame):
 def write_raw_parts(raw: DataFrame, root: str) -> None:
     """One part per instrument and requested range (``ts_code``, ``range_label``).
 
-    Rewriting a request replaces only its own part.
+    Rewriting a request replaces only its own part.  A request is one
+    instrument over a bounded range, so a task can hold it, and each part is one
+    file.
     """
     n = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = raw.select(*RAW_PART_COLUMNS).repartitionByRange(n, "ts_code", "range_label", "trade_time") \
+    ordered = raw.select(*RAW_PART_COLUMNS).repartition(n, "ts_code", "range_label") \
         .sortWithinPartitions("ts_code", "range_label", "trade_time")
     _dynamic(ordered).partitionBy("ts_code", "range_label").options(**PARQUET_OPTIONS).parquet(root)
 
@@ -129,14 +131,14 @@ EXTRACT_COLUMNS = [f.name for f in EXTRACT_SCHEMA.fields]
 def write_extracts(bars: DataFrame, empty_requests: DataFrame, root: str) -> None:
     """One CSV extract per request under ``file_name=<name>``, ``trade_time`` first.
 
-    Requests with bars are written in one range-partitioned job, sorted by
+    Requests with bars are written in one job, each as one file sorted by
     time.  Requests without bars get a header-only extract, all in a second
     single job: one text line (the header) per empty request, partitioned by
     request, which a CSV reader with a header reads as zero rows.
     """
     spark = bars.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    data = bars.select("file_name", *EXTRACT_COLUMNS).repartitionByRange(n, "file_name", "trade_time") \
+    data = bars.select("file_name", *EXTRACT_COLUMNS).repartition(n, "file_name") \
         .sortWithinPartitions("file_name", "trade_time")
     _dynamic(data).partitionBy("file_name").option("header", True).csv(root)
     headers = empty_requests.select("file_name").distinct().select(
