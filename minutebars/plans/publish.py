@@ -124,8 +124,8 @@ def rebuild(spark: SparkSession, data_dir: str, root: str, markers=FORBIDDEN_MAR
     """Build unpublished instruments from the raw layer, write reports, scan for markers.
 
     Published instruments are reused as stored.  Any build failure stops
-    the job before anything is written; a marker in a written path or file
-    footer fails it after writing.
+    the job before anything is written; a marker in a written path or file,
+    or a file that cannot be searched, fails it after writing.
     """
     raw = read_table(spark, data_dir, "raw_bars")
     failures = quality.build_failures(raw)
@@ -138,12 +138,13 @@ def rebuild(spark: SparkSession, data_dir: str, root: str, markers=FORBIDDEN_MAR
     )
     new_series = snapshot.compact_parts(scanned.join(unpublished, snapshot.KEY, "left_semi"))
     sinks.write_snapshot(new_series, f"{root}/snapshot")
-    after = published.select(*PUBLIC_COLUMNS).unionByName(sinks.read_snapshot(spark, f"{root}/snapshot"))
+    built = sinks.read_snapshot(spark, f"{root}/snapshot").join(unpublished, snapshot.KEY, "left_semi")
+    after = published.select(*PUBLIC_COLUMNS).unionByName(built)
     frames = coverage_plans.coverage_frames(spark, data_dir, bars=after)
     reports = write_coverage_reports(frames, f"{root}/reports")
     hits = files.scan_markers(files.file_facts(files.list_files(spark, root)), markers)
     if hits.limit(1).count() > 0:
-        raise PublicationBlocked("a published path or file footer holds a forbidden marker")
+        raise PublicationBlocked("a published file holds a forbidden marker or cannot be read")
     return RebuildResult(after, reports, root)
 
 
@@ -334,7 +335,7 @@ def sync_raw_parts(spark: SparkSession, data_dir: str, mirror: str | None = None
     receipts = read_table(spark, data_dir, "part_receipts").join(
         installed.withColumnRenamed("part_file", "raw_file"), "raw_file", "left_semi"
     )
-    receipts.write.mode("append").parquet(f"{mirror}/receipts")
+    sinks.write_mirror_receipts(receipts, f"{mirror}/receipts")
     totals = result.groupBy("run_id").agg(
         *[F.count_if(F.col("outcome") == o).alias(o) for o in ("installed", "present", "failed")]
     )

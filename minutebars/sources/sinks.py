@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from minutebars.schemas import PUBLIC_BARS, PUBLIC_COLUMNS, SCHEMA_VERSION, _struct
+from minutebars.schemas import PUBLIC_BARS, PUBLIC_COLUMNS, RAW_BARS, SCHEMA_VERSION, _struct
+from minutebars.session import materialize
 
 # Snapshot files: zstd-compressed Parquet.
 PARQUET_OPTIONS = {"compression": "zstd"}
@@ -30,6 +31,11 @@ def _dynamic(df: DataFrame):
     return df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
+def _exists(spark: SparkSession, root: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def write_raw_parts(raw: DataFrame, root: str) -> None:
     """One part per instrument and requested range (``ts_code``, ``range_label``).
 
@@ -53,14 +59,19 @@ SNAPSHOT_SCHEMA = StructType(list(PUBLIC_BARS.fields) + [StructField("month", St
 def write_snapshot(bars: DataFrame, root: str, partitions: int | None = None) -> None:
     """Write public bars partitioned by (exchange, month), sorted by (symbol, timestamp).
 
-    Range partitioning on the full bar key gives every task an even share
-    even when one instrument dominates; only the (exchange, month)
-    partitions present in ``bars`` are replaced.  The schema version is
-    recorded beside the data in ``_meta``.
+    In a snapshot that exists already, ``bars`` replaces the months it has of
+    each instrument; other months and other instruments stay.  Only the files
+    of months present in ``bars`` are read and rewritten.  Range partitioning
+    on the full bar key gives every task an even share even when one
+    instrument dominates.  The schema version is recorded beside the data in
+    ``_meta``.
     """
     spark = bars.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     out = bars.select(*PUBLIC_COLUMNS).withColumn("month", F.date_format("timestamp", "yyyyMM"))
+    if _exists(spark, root):
+        out = materialize(out, "snapshot_bars")
+        out = out.unionByName(_untouched_series(out, root))
     out = out.repartitionByRange(n, "exchange", "month", "symbol", "timestamp").sortWithinPartitions(
         "exchange", "month", "symbol", "timestamp"
     )
@@ -70,6 +81,16 @@ def write_snapshot(bars: DataFrame, root: str, partitions: int | None = None) ->
     ).json(f"{root.rstrip('/')}/_meta")
 
 
+def _untouched_series(bars: DataFrame, root: str) -> DataFrame:
+    """Stored rows of other instruments in the (exchange, month) partitions that ``bars`` has."""
+    series = bars.select("exchange", "month", "symbol").distinct()
+    # A few hundred at most, one for each month of trading; as literals they prune the scan.
+    months = [r.month for r in bars.select("month").distinct().collect()]
+    stored = bars.sparkSession.read.schema(SNAPSHOT_SCHEMA).parquet(root).where(F.col("month").isin(months))
+    return stored.join(series.select("exchange", "month").distinct(), ["exchange", "month"], "left_semi") \
+        .join(series, ["exchange", "month", "symbol"], "left_anti")
+
+
 def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(SNAPSHOT_SCHEMA).parquet(root).select(*PUBLIC_COLUMNS)
 
@@ -160,13 +181,16 @@ def write_mirror(raw: DataFrame, root: str) -> None:
     _dynamic(rows).partitionBy("part").options(**PARQUET_OPTIONS).parquet(root)
 
 
+def write_mirror_receipts(receipts: DataFrame, root: str) -> None:
+    """Store the receipts of mirrored parts; a part that is mirrored again replaces its receipt."""
+    n = int(receipts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = receipts.withColumn("part", F.col("raw_file")).repartition(n, "part")
+    _dynamic(rows).partitionBy("part").options(**PARQUET_OPTIONS).parquet(root)
+
+
 def read_mirror(spark: SparkSession, root: str) -> DataFrame:
     """Raw rows held by a mirror (none when it does not exist yet)."""
-    from minutebars.schemas import RAW_BARS
-
     schema = StructType(list(RAW_BARS.fields) + [StructField("part", StringType(), True)])
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+    if not _exists(spark, root):
         return spark.createDataFrame([], RAW_BARS)
     return spark.read.schema(schema).parquet(root).drop("part")

@@ -1,5 +1,6 @@
 """Writers round-trip exactly: what is read back equals what was written."""
 
+import datetime as dt
 import glob
 import os
 import tempfile
@@ -14,7 +15,8 @@ from minutebars.plans import coverage as coverage_plans
 from minutebars.plans import ingest as ingest_plans
 from minutebars.plans.publish import raw_parts_from_answers
 from minutebars.plans.snapshot import stored_snapshot
-from minutebars.sources import sinks
+from minutebars.schemas import PUBLIC_BARS
+from minutebars.sources import files, sinks
 from minutebars.sources.tables import read_table
 
 from helpers import rows_of
@@ -52,6 +54,39 @@ def test_snapshot_round_trip_sorted(spark, sf001):
     assert sinks.read_snapshot_version(spark, root).first().schema_version == 1
 
 
+def test_snapshot_keeps_other_instruments_and_months(spark, tmp_path):
+    root = str(tmp_path / "snapshot")
+    columns = {f.name: None for f in PUBLIC_BARS.fields}
+
+    def write(*bars):
+        rows = [tuple((columns | {"symbol": s, "exchange": e, "timestamp": dt.datetime(2024, m, 2, 9, minute),
+                                  "close": c}).values()) for s, e, m, minute, c in bars]
+        sinks.write_snapshot(spark.createDataFrame(rows, PUBLIC_BARS), root)
+
+    write(("600000", "SH", 1, 31, 1.0), ("600000", "SH", 1, 32, 1.1), ("600000", "SH", 2, 31, 1.2))
+    write(("600001", "SH", 1, 31, 2.0), ("000001", "SZ", 1, 31, 3.0))
+    write(("600000", "SH", 1, 31, 9.0))
+    found = {(r.symbol, r.timestamp.month, r.timestamp.minute, r.close) for r in sinks.read_snapshot(spark, root).collect()}
+    assert found == {("600000", 1, 31, 9.0), ("600000", 2, 31, 1.2), ("600001", 1, 31, 2.0), ("000001", 1, 31, 3.0)}
+    write()
+    assert sinks.read_snapshot(spark, root).count() == 4
+
+
+def test_unreadable_files_are_reported(spark, tmp_path):
+    (tmp_path / "broken.parquet").write_bytes(b"not a table, but it names SecretVendor")
+    (tmp_path / "clean.txt").write_text("nothing here")
+    facts = files.file_facts(files.list_files(spark, str(tmp_path)))
+    assert rows_of(files.scan_markers(facts, ["secretvendor"])) == [("broken.parquet", "unreadable")]
+
+
+def test_mirrored_part_has_one_receipt(spark, tmp_path):
+    root = str(tmp_path / "receipts")
+    for rows in ([("stock/a.parquet", 1), ("stock/b.parquet", 2)], [("stock/a.parquet", 3)]):
+        sinks.write_mirror_receipts(spark.createDataFrame(rows, "raw_file string, rows long"), root)
+    back = spark.read.parquet(root).select("raw_file", "rows")
+    assert rows_of(back) == [("stock/a.parquet", 3), ("stock/b.parquet", 2)]
+
+
 def test_run_log_appends_runs(spark, sf001):
     root = tempfile.mkdtemp(prefix="runlog-")
     outcomes = ingest_plans.ingest_receipts(spark, sf001)
