@@ -216,7 +216,7 @@ def ingest_receipts(newest: DataFrame, decoded: DataFrame, raw: DataFrame) -> Da
     base = newest.join(decoded_ok, "response_id", "left").join(stats, "request_id", "left")
     rows = F.coalesce(F.col("_rows"), F.lit(0)).cast("long")
     complete = rows >= 1
-    empty_answer = F.coalesce(F.col("items"), F.lit(0)) == 0
+    empty_answer = (F.coalesce(F.col("items"), F.lit(0)) == 0) & F.coalesce(F.ltrim("_bars").startswith("["), F.lit(True))
     error = (
         F.when(complete, F.lit(None).cast("string"))
         .when(F.col("error").isNotNull(), F.col("error"))

@@ -207,16 +207,19 @@ def publication_gate(summary: DataFrame, reconciled: DataFrame, bars: DataFrame)
     return checks.select("check", (F.col("detail") == 0).alias("passed"), "detail")
 
 
-def history_boundaries(outcomes: DataFrame) -> DataFrame:
+def history_boundaries(outcomes: DataFrame, bars: DataFrame) -> DataFrame:
     """What request outcomes reveal about each code's available history.
 
     Per request: the code's first and last bar seen in any complete answer,
-    whether the answer starts after the requested first day (a truncated
-    start), whether its last day lacks the 15:00 bar (a partial day), and
+    whether the answer starts after the first trading day of the requested
+    range (a truncated start), whether its last day lacks the 15:00 bar (a
+    partial day), and
     for requests without bars a class: ``rejected`` (the answer was
     refused), ``before_history`` or ``after_history`` (the range lies
     outside all bars seen for the code), ``no_history`` (no bars for the
-    code at all) or ``gap`` (bars exist on both sides).
+    code at all) or ``gap`` (bars exist on both sides).  Trading days are
+    those on which any code has a bar in ``bars`` (``trade_time``), so a
+    range that begins on a weekend or holiday is not called truncated.
     """
     complete = F.col("status") == COMPLETE
     per_code = outcomes.groupBy("ts_code").agg(
@@ -227,7 +230,11 @@ def history_boundaries(outcomes: DataFrame) -> DataFrame:
     req_start = F.to_date(F.substring("requested_start", 1, 8), "yyyyMMdd")
     req_end_ts = F.try_to_timestamp(F.col("requested_end"), F.lit("yyyyMMddHHmmss")).cast("timestamp_ntz")
     req_start_ts = F.try_to_timestamp(F.col("requested_start"), F.lit("yyyyMMddHHmmss")).cast("timestamp_ntz")
-    truncated = complete & (F.to_date("first_trade_time") > req_start)
+    # One entry per calendar day at most, whatever the number of bars.
+    trading_days = bars.select(F.to_date("trade_time").alias("day")).distinct().agg(F.collect_list("day")).scalar()
+    rows = rows.withColumn("_trading_days", trading_days)
+    first_open = F.array_min(F.filter("_trading_days", lambda day: day >= req_start))
+    truncated = complete & F.coalesce(F.to_date("first_trade_time") > first_open, F.lit(False))
     last_bar_day_partial = complete & ~(
         (F.hour("last_trade_time") == 15) & (F.minute("last_trade_time") == 0)
     )

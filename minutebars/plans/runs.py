@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from minutebars.operators import runs
+from minutebars.operators import ingest, runs
 from minutebars.plans import ingest as ingest_plans
 from minutebars.plans.snapshot import reconcile_layers
+from minutebars.session import materialize
 from minutebars.sources.tables import read_table
 
 
@@ -51,7 +52,9 @@ def validate_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the answers say about each code's available history."""
-    return runs.history_boundaries(ingest_plans.ingest_receipts(spark, data_dir))
+    newest, decoded, raw = ingest_plans.raw_bars_from_answers(spark, data_dir)
+    minutes = materialize(raw.select("request_id", "trade_time"), "answered_minutes")
+    return runs.history_boundaries(ingest.ingest_receipts(newest, decoded, minutes), minutes)
 
 
 def publication_gate(spark: SparkSession, data_dir: str) -> DataFrame:
