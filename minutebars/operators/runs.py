@@ -9,12 +9,12 @@ holding a file in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from minutebars.functions.codes import split_ts_code
 from minutebars.operators.dedup import keep_last
-from minutebars.operators.quality import order_violations
+from minutebars.operators.quality import CHUNK_ROWS
 
 COMPLETE = "complete"
 SKIPPED = "skipped_complete"
@@ -38,36 +38,38 @@ def manifest_parts(manifest: DataFrame) -> DataFrame:
     )
 
 
-def part_facts(raw: DataFrame) -> DataFrame:
-    """Per part file: rows, time bounds by position, volume range and defects."""
-    per_minute = raw.groupBy("part_file", "trade_time").agg(F.count(F.lit(1)).alias("_copies"))
-    repeats = per_minute.groupBy("part_file").agg(F.max("_copies").alias("_max_copies"))
-    decreases = (
-        order_violations(raw).where(F.col("kind") == "decrease").select("part_file").distinct()
-        .withColumn("_unsorted", F.lit(True))
-    )
-    stats = raw.groupBy("part_file").agg(
-        F.count(F.lit(1)).alias("part_rows"),
-        F.min_by("trade_time", "row_pos").alias("first_trade_time"),
-        F.max_by("trade_time", "row_pos").alias("last_trade_time"),
-        F.min("vol").alias("volume_min"),
-        F.max("vol").alias("volume_max"),
-        F.count_if(F.col("vol").isNull() | (F.col("vol") < 0)).alias("_bad_vol"),
+def part_facts(raw: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Per part file: rows, time bounds by position, volume range and defects.
+
+    A part is ``unsorted`` if a time is earlier than the one before it, and has
+    a ``duplicate`` if a time equals the one before it, which in a sorted part
+    finds every repeated minute.  Rows are read and shuffled once, in chunks of
+    ``chunk_rows`` positions; only one summary a chunk is compared across chunks.
+    """
+    time, vol = F.col("trade_time"), F.col("vol")
+    in_chunk = Window.partitionBy("part_file", "_chunk").orderBy("row_pos")
+    rows = raw.select("part_file", "row_pos", "trade_time", "vol",
+                      F.floor(F.col("row_pos") / F.lit(chunk_rows)).alias("_chunk"))
+    chunks = rows.withColumn("_before", F.lag("trade_time").over(in_chunk)).groupBy("part_file", "_chunk").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.min_by("trade_time", "row_pos").alias("_first"),
+        F.max_by("trade_time", "row_pos").alias("_last"),
+        F.min("vol").alias("_min"),
+        F.max("vol").alias("_max"),
+        F.count_if(vol.isNull() | (vol < 0)).alias("_bad_vol"),
+        F.count_if(time < F.col("_before")).alias("_decreases"),
+        F.count_if(time == F.col("_before")).alias("_repeats"),
     )
-    return (
-        stats.join(repeats, "part_file", "left")
-        .join(decreases, "part_file", "left")
-        .select(
-            "part_file",
-            F.col("part_rows").cast("long").alias("part_rows"),
-            "first_trade_time",
-            "last_trade_time",
-            "volume_min",
-            "volume_max",
-            F.coalesce(F.col("_unsorted"), F.lit(False)).alias("unsorted"),
-            (F.coalesce(F.col("_max_copies"), F.lit(1)) > 1).alias("duplicate"),
-            (F.col("_bad_vol") > 0).alias("invalid_volume"),
-        )
+    before = F.lag("_last").over(Window.partitionBy("part_file").orderBy("_chunk"))
+    return chunks.withColumn("_before", before).groupBy("part_file").agg(
+        F.sum("_rows").alias("part_rows"),
+        F.min_by("_first", "_chunk").alias("first_trade_time"),
+        F.max_by("_last", "_chunk").alias("last_trade_time"),
+        F.min("_min").alias("volume_min"),
+        F.max("_max").alias("volume_max"),
+        (F.count_if((F.col("_decreases") > 0) | (F.col("_first") < F.col("_before"))) > 0).alias("unsorted"),
+        (F.count_if((F.col("_repeats") > 0) | (F.col("_first") == F.col("_before"))) > 0).alias("duplicate"),
+        (F.sum("_bad_vol") > 0).alias("invalid_volume"),
     )
 
 
