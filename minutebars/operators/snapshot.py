@@ -207,43 +207,34 @@ def overlay_parts(existing: DataFrame, scanned: DataFrame) -> DataFrame:
     return merged.unionByName(untouched)
 
 
-def overlay_stats(existing: DataFrame, incoming: DataFrame, after: DataFrame | None, pairs: DataFrame,
-                  touched: DataFrame | None = None) -> DataFrame:
-    """Per touched instrument: rows before and after, added, deduplicated, overlaps, changes.
-
-    Without ``after`` the rows after the overlay are counted without
-    performing it: distinct stored minutes plus incoming rows minus the
-    incoming minutes that were already stored, all partial aggregates.
+def overlay_stats(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Per instrument of ``incoming``: rows before and after an overlay, added, deduplicated, overlaps, changes.
+
+    The rows after the overlay are counted without performing it: every
+    incoming minute, and every stored minute without an incoming bar.  Stored
+    bars are joined to incoming ones once and counted per minute on the same
+    partitioning, then per instrument.  ``incoming`` has one row a minute and is
+    read twice, so pass a stored table.
     """
-    touched = touched if touched is not None else touched_instruments(incoming)
-    stored = existing.join(touched, KEY, "left_semi")
-    before = stored.groupBy(*KEY).agg(F.count(F.lit(1)).alias("rows_before"))
-    inc = incoming.groupBy(*KEY).agg(F.count(F.lit(1)).alias("incoming"))
-    if after is not None:
-        aft = after.join(touched, KEY, "left_semi").groupBy(*KEY).agg(F.count(F.lit(1)).alias("rows_after"))
-    else:
-        minutes = stored.select(*BAR_KEY).distinct().groupBy(*KEY).agg(F.count(F.lit(1)).alias("_minutes"))
-        matched = pairs.select(*BAR_KEY).distinct().groupBy(*KEY).agg(F.count(F.lit(1)).alias("_matched"))
-        aft = inc.join(minutes, KEY, "left").join(matched, KEY, "left").select(
-            *KEY,
-            (F.coalesce(F.col("_minutes"), F.lit(0)) + F.col("incoming")
-             - F.coalesce(F.col("_matched"), F.lit(0))).alias("rows_after"),
-        )
-    ov = pairs.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("overlap_rows"), F.count_if("changed").alias("changed_overlap_rows")
+    arriving = incoming.groupBy(*KEY).agg(F.count(F.lit(1)).alias("incoming"))
+    stored = _prefixed(clean_snapshot(existing).select(*PUBLIC_COLUMNS).join(arriving, KEY, "left_semi"), "o_")
+    bars = _prefixed(incoming.select(*PUBLIC_COLUMNS), "n_").withColumn("_paired", F.lit(True))
+    paired = F.col("_paired").isNotNull()
+    minutes = stored.join(bars, BAR_KEY, "left").groupBy(*BAR_KEY).agg(
+        F.count(F.lit(1)).alias("_copies"), F.count_if(paired).alias("_pairs"),
+        F.count_if(paired & changed_expr("o_", "n_")).alias("_changed"),
     )
-    out = inc.join(before, KEY, "left").join(aft, KEY, "left").join(ov, KEY, "left")
-    rb = F.coalesce(F.col("rows_before"), F.lit(0)).cast("long")
-    ra = F.coalesce(F.col("rows_after"), F.lit(0)).cast("long")
-    return out.select(
-        *KEY,
-        rb.alias("rows_before"),
-        F.col("incoming").cast("long").alias("incoming"),
-        ra.alias("rows_after"),
-        (ra - rb).alias("rows_added"),
-        (rb + F.col("incoming") - ra).cast("long").alias("deduplicated"),
-        F.coalesce(F.col("overlap_rows"), F.lit(0)).cast("long").alias("overlap_rows"),
-        F.coalesce(F.col("changed_overlap_rows"), F.lit(0)).cast("long").alias("changed_overlap_rows"),
+    counts = minutes.groupBy(*KEY).agg(
+        F.sum("_copies").alias("_before"), F.count_if(F.col("_pairs") == 0).alias("_remaining"),
+        F.sum("_pairs").alias("_overlaps"), F.sum("_changed").alias("_changes"),
+    )
+    before, remaining, overlaps, changes = (
+        F.coalesce(F.col(c), F.lit(0)) for c in ("_before", "_remaining", "_overlaps", "_changes"))
+    after = F.col("incoming") + remaining
+    return arriving.join(counts, KEY, "left").select(
+        *KEY, before.alias("rows_before"), "incoming", after.alias("rows_after"), (after - before).alias("rows_added"),
+        (before + F.col("incoming") - after).alias("deduplicated"), overlaps.alias("overlap_rows"),
+        changes.alias("changed_overlap_rows"),
     )
 
 

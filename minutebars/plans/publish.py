@@ -247,8 +247,7 @@ def export_run(spark: SparkSession, data_dir: str, root: str | None = None, run_
         "export_overlay",
     )
     sinks.write_snapshot(after, f"{root}/snapshot")
-    stored = existing.select(*PUBLIC_COLUMNS)
-    stats = snapshot.overlay_stats(stored, incoming, after, snapshot.overlap_diff(stored, incoming), touched)
+    stats = snapshot.overlay_stats(existing, incoming)
     keyed = outcomes.where(F.col("status") == "complete").withColumn(
         "symbol", F.substring_index("ts_code", ".", 1)).withColumn("exchange", F.substring_index("ts_code", ".", -1))
     receipts_out = keyed.join(stats, snapshot.KEY, "left").drop("symbol", "exchange")

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from minutebars.operators import quality, resample, snapshot
-from minutebars.schemas import PUBLIC_COLUMNS
-from minutebars.session import checkpoint_dir, materialize
+from minutebars.session import materialize
 from minutebars.sources.tables import read_table, read_with_stored_order
 
 
@@ -64,19 +63,9 @@ def overlay_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overlay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per touched instrument: the counts of an overlay of all rebuilt bars.
-
-    The rebuilt bars feed several branches, so they are materialized once
-    in the shared checkpoint folder; rows after the overlay are counted from
-    aggregates without performing the overlay.
-    """
-    checkpoint_dir(spark)
-    scanned = _scanned(spark, data_dir)
-    touched = snapshot.raw_instruments(scanned)
-    existing = stored_snapshot(spark, data_dir)
-    incoming = materialize(snapshot.compact_parts(scanned), "rebuilt_bars")
-    pairs = snapshot.overlap_diff(existing.select(*PUBLIC_COLUMNS), incoming)
-    return snapshot.overlay_stats(existing.select(*PUBLIC_COLUMNS), incoming, None, pairs, touched)
+    """Per touched instrument: the counts of an overlay of all rebuilt bars, which are written once."""
+    incoming = materialize(_compacted(spark, data_dir), "rebuilt_bars")
+    return snapshot.overlay_stats(read_table(spark, data_dir, "minute_bars"), incoming)
 
 
 def instrument_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import datetime as dt
 import math
 import os
 import tempfile
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -220,7 +220,10 @@ def test_overlay_counts_without_overlay(spark, data_root):
         existing = stored_snapshot(spark, data_dir)
         incoming = snap.compact_parts(snap.scan_raw_parts(read_table(spark, data_dir, "raw_bars")))
         stored = existing.select(*PUBLIC_COLUMNS)
-        pairs = snap.overlap_diff(stored, incoming)
-        full = snap.overlay_stats(stored, incoming, snap.overlay_snapshot(existing, incoming), pairs)
-        counted = snap.overlay_stats(stored, incoming, None, pairs)
-        assert rows_of(counted) == rows_of(full)
+        after, pairs = snap.overlay_snapshot(existing, incoming), snap.overlap_diff(stored, incoming)
+        before, arriving, rows_after, overlaps, changes = (
+            Counter((r.symbol, r.exchange) for r in df.select("symbol", "exchange").collect())
+            for df in (stored, incoming, after, pairs, pairs.where("changed")))
+        expected = [(*k, before[k], arriving[k], rows_after[k], rows_after[k] - before[k],
+                     before[k] + arriving[k] - rows_after[k], overlaps[k], changes[k]) for k in arriving]
+        assert sorted(map(tuple, snap.overlay_stats(existing, incoming).collect())) == sorted(expected)
