@@ -196,8 +196,8 @@ def publication_gate(summary: DataFrame, reconciled: DataFrame, bars: DataFrame)
     """
     failing_runs = summary.agg(F.count_if(F.col("status") == "fail").cast("long").alias("detail"))
     changed = reconciled.agg(F.coalesce(F.sum("changed_rows"), F.lit(0)).cast("long").alias("detail"))
-    last_day = bars.agg(F.max(F.to_date("timestamp"))).scalar()
-    on_last = bars.where(F.to_date("timestamp") == last_day).groupBy("symbol", "exchange").agg(
+    last_midnight = bars.agg(F.to_date(F.max("timestamp")).cast("timestamp_ntz")).scalar()
+    on_last = bars.where(F.col("timestamp") >= last_midnight).groupBy("symbol", "exchange").agg(
         F.count_if((F.hour("timestamp") == 15) & (F.minute("timestamp") == 0)).alias("_close_bars")
     )
     partial = on_last.agg(F.count_if(F.col("_close_bars") == 0).cast("long").alias("detail"))
