@@ -77,7 +77,9 @@ def _search(items: list[tuple[int, str]], share: float):
                             starts[number].add(end + 1 - length - a)
                     for number, at in starts.items():
                         item_id, item = items[number]
-                        most, best, checked = int(len(item) * share), None, -1
+                        most = int(len(item) * share)
+                        # An item that has lost its first characters begins before the text does.
+                        best, checked = None, -most - 1
                         for begin in sorted(at):
                             # Hits within reach of the last window are inside it already.
                             if begin <= checked:

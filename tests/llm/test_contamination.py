@@ -53,3 +53,14 @@ def test_equals_distance_to_every_document(make, spark):
     assert left == {i for i, _ in docs} - {i for i, _, _ in expected}
     assert benchmark_matches(make([]), benchmark).count() == 0
     assert benchmark_matches(make(docs), benchmark.limit(0)).count() == 0
+
+
+def test_documents_that_begin_inside_an_item(make, spark):
+    rng = random.Random(3)
+    item = " ".join("".join(rng.choices("etaoinshr", k=4)) for _ in range(20))
+    docs = [(cut, item[cut:] + " and more") for cut in range(8)]
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    most = int(0.05 * len(item))
+    expected = {(i, 1, table_distance(item, fold(text))) for i, text in docs}
+    assert {tuple(r) for r in benchmark_matches(make(docs), benchmark).collect()} == {x for x in expected if x[2] <= most}
+    assert most == 4
