@@ -14,10 +14,14 @@ threshold.  The join is exact and works on prefixes:
    both sets behind the shared shingle can still reach the threshold) and a
    suffix filter (counts of both sets by hash range), and are verified once.
 
-Only connected groups are asked for, so groups of copies never expand into all
-pairs: equal sets are represented by their smallest doc_id, every prefix shingle
-first joins its documents to a single one of them, and the remaining pairs are
-joined only between groups that this has not connected yet.
+Groups are found without a table of all pairs: equal sets are represented by
+their smallest doc_id, every prefix shingle first joins its documents to a single
+one of them, and the remaining pairs are joined only between groups that this has
+not connected yet.
+
+Every link lies inside a group, so links are counted there: a group is dealt into
+tiles, and each two tiles compare all their sets at once.  That leaves a count for
+each set and tile, never a row for each pair.
 """
 
 from __future__ import annotations
@@ -38,6 +42,9 @@ from minutebars.session import materialize
 
 BLOCK_SHINGLES = 1 << 19
 BLOCK_DOCUMENTS = (1 << 16) - 1
+#: A group is dealt into tiles of about TILE_SETS sets, but into more than SPREAD_TILES only as memory demands.
+TILE_SETS, SPREAD_TILES, MOST_TILE_SETS, MOST_TILE_SHINGLES = 128, 16, 1024, 1 << 20
+_TILE_COLUMNS = 4096
 
 # Rows between the steps: either the shingles that a block has in one hash range, or (where ids is set) the
 # block's own documents.  Binary columns hold NumPy arrays.
@@ -194,12 +201,84 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_similar(percent), "a long, b long")
 
 
-def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, ranges: int | None = None) -> DataFrame:
+def _common(one: list[np.ndarray], other: list[np.ndarray]) -> np.ndarray:
+    """Number of shingles that each set of ``one`` shares with each of ``other``."""
+    grams, column = np.unique(np.concatenate([*one, *other]), return_inverse=True)
+    cut = sum(map(len, one))
+    # Only shingles on both sides can be shared; the others get no column.
+    both = np.zeros((2, len(grams)), bool)
+    both[0, column[:cut]] = both[1, column[cut:]] = True
+    both = both.all(axis=0)
+    place = (np.cumsum(both) - 1)[column]
+    row = np.concatenate([np.repeat(np.arange(len(sets)), [len(s) for s in sets]) for sets in (one, other)])
+    sides = []
+    for part in (slice(None, cut), slice(cut, None)):
+        rows, places = row[part][both[column[part]]], place[part][both[column[part]]]
+        order = np.argsort(places, kind="stable")
+        sides.append((rows[order], places[order]))
+    common = np.zeros((len(one), len(other)))
+    for start in range(0, int(both.sum()), _TILE_COLUMNS):
+        width = min(_TILE_COLUMNS, int(both.sum()) - start)
+        held = []
+        for (rows, places), count in zip(sides, common.shape):
+            a, b = np.searchsorted(places, [start, start + width])
+            table = np.zeros((count, width), np.float32)
+            table[rows[a:b], places[a:b] - start] = 1
+            held.append(table)
+        common += held[0] @ held[1].T
+    return common
+
+
+def _tile_links(percent: int):
+    def run(rows: pa.Table) -> pa.Table:
+        # Rows that repeat a doc_id can bring the same set again.
+        found = {digest: i for i, digest in enumerate(rows["digest"].to_pylist())}
+        rows = rows.take(pa.array(found.values(), pa.int64()))
+        tile = rows["tile"].to_numpy()
+        ends = [np.flatnonzero(tile == t) for t in (rows["low"][0].as_py(), rows["high"][0].as_py())]
+        sets = [np.frombuffer(x, np.uint64) for x in rows["shared"].to_pylist()]
+        sizes, copies = rows["size"].to_numpy(), rows["copies"].to_numpy()
+        links = np.zeros(len(sets), np.int64)
+        one, other = ends
+        if len(one) and len(other):
+            need = -(-percent * (sizes[one][:, None] + sizes[other]) // (100 + percent))
+            linked = _common([sets[i] for i in one], [sets[i] for i in other]) >= need
+            if rows["low"][0].as_py() == rows["high"][0].as_py():
+                np.fill_diagonal(linked, False)
+            else:
+                links[other] = copies[one] @ linked
+            links[one] = linked @ copies[other]
+        return pa.table({"digest": rows["digest"], "links": links}).filter(pa.array(links > 0))
+    return run
+
+
+def _links(firsts: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """For each distinct set (``digest``) the number of documents with another set that is similar enough."""
+    # A doc_id with several texts can link to itself, which no group shows.
+    again = firsts.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("node"))
+    labels = groups.union(again.join(groups, "node", "left_anti").select("node", F.col("node").alias("component")))
+    members = materialize(firsts.join(labels, firsts.doc_id == labels.node).select(
+        "component", "digest", "size", "copies", "shared"), "group_members")
+    tiles = F.greatest(F.least(F.ceil(F.count(F.lit(1)) / TILE_SETS), F.lit(SPREAD_TILES)),
+                       F.ceil(F.count(F.lit(1)) / MOST_TILE_SETS), F.ceil(F.sum("size") / MOST_TILE_SHINGLES))
+    large = materialize(members.groupBy("component").agg(tiles.alias("tiles")).where("tiles > 1"), "large_groups")
+    dealt = members.join(large, "component", "left").withColumn("tiles", F.coalesce("tiles", F.lit(1)))
+    dealt = dealt.withColumn("tile", F.expr("pmod(xxhash64(digest), tiles)")).withColumn(
+        "with", F.explode(F.expr("sequence(0L, tiles - 1)")))
+    return (dealt.select("component", F.least("tile", "with").alias("low"), F.greatest("tile", "with").alias("high"),
+                         "tile", "digest", "size", "copies", "shared")
+            .groupBy("component", "low", "high").applyInArrow(_tile_links(percent), "digest binary, links long")
+            .groupBy("digest").agg(F.sum("links").alias("links")))
+
+
+def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, ranges: int | None = None,
+                   count_links: bool = False) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` / 100 or more.
 
     Returns one row per row of ``docs`` with a doc_id: ``doc_id``, ``n_shingles``
     (size of its set) and ``component_id``, the smallest doc_id it reaches by
-    links.  Words are lower-cased (A-Z); a text with fewer than ``shingle_words``
+    links.  With ``count_links`` there is also ``n_links``, the number of other rows
+    that the row links to, equal texts included.  Words are lower-cased (A-Z); a text with fewer than ``shingle_words``
     words is a single shingle; an empty or null text has no shingle and no link.
     Rows that repeat a doc_id are one node with the links of all of them.  An
     empty table gives an empty result.  ``ranges`` is the number of hash ranges
@@ -213,10 +292,11 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, r
         .groupBy("range").applyInArrow(_count_range, _PACKED_DDL)
         .groupBy("block").applyInArrow(_prefixes(percent), _SETS_DDL), "shingle_sets")
 
-    alike = sets.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+    alike = sets.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"),
+                                                         F.count(F.lit(1)).alias("copies"))
     listed = sets.where(F.size("prefix") > 0)
-    firsts = listed.join(alike, (listed.digest == alike.digest) & (listed.doc_id == alike.first_id), "left_semi")
-    firsts = materialize(firsts.select("doc_id", "size", "shared", "prefix"), "representatives")
+    firsts = listed.join(alike.withColumnRenamed("first_id", "doc_id"), ["digest", "doc_id"])
+    firsts = materialize(firsts.select("doc_id", "digest", "copies", "size", "shared", "prefix"), "representatives")
     entries = firsts.select("doc_id", "size", F.inline("prefix"))
 
     # One document of every shingle, that with the most left behind it, stands for the group at first.
@@ -256,6 +336,10 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, r
     groups = connected_components(known.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more),
                                   "a", "b")
     classes = alike.join(groups, alike.first_id == groups.node, "left").select(
-        "digest", F.coalesce("component", "first_id").alias("component_id"))
+        "digest", "copies", F.coalesce("component", "first_id").alias("component_id"))
+    columns = ["doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")]
+    if count_links:
+        classes = classes.join(_links(firsts, groups, percent), "digest", "left")
+        columns.append(F.coalesce(F.col("copies") - 1 + F.coalesce("links", F.lit(0)), F.lit(0)).alias("n_links"))
     found = sets.select("doc_id", F.col("size").alias("n_shingles"), "digest").join(classes, "digest", "left")
-    return found.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return found.select(*columns)

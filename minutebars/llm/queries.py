@@ -30,8 +30,8 @@ def _held_out() -> Column:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which documents are near copies of each other, directly or through others."""
-    return jaccard.similar_groups(_read(spark, data_dir, "documents"))
+    """Which documents are near copies of each other, directly or through others, and of how many each is one directly."""
+    return jaccard.similar_groups(_read(spark, data_dir, "documents"), count_links=True)
 
 
 def copied_passages(spark: SparkSession, data_dir: str) -> DataFrame:

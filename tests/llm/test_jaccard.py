@@ -2,6 +2,7 @@
 
 import random
 
+from minutebars.llm import jaccard
 from minutebars.llm.jaccard import similar_groups
 
 
@@ -46,3 +47,26 @@ def test_odd_tables(make, spark):
     rows = spark.createDataFrame([(1, "a b c", "x", 1, 2), (1, "a b c", "x", 1, 2), (None, "a b c", None, None, None)],
                                  "doc_id long, text string, digest string, size int, component int")
     assert sorted(map(tuple, similar_groups(rows).collect())) == [(1, 1, 1), (1, 1, 1)]
+
+
+def test_links_inside_groups_are_counted(make, monkeypatch):
+    monkeypatch.setattr(jaccard, "TILE_SETS", 4)
+    rng = random.Random(2)
+    words = [f"w{i}" for i in range(900)]
+    rows = []
+    for _ in range(6):
+        text = rng.choices(words, k=60)
+        for _ in range(rng.choice([1, 3, 30])):
+            # Each text changes the one before, so the ends of a chain do not link.
+            text[rng.randrange(60)] = rng.choice(words)
+            rows += [(len(rows) + i, " ".join(text)) for i in range(rng.choice([1, 1, 2]))]
+    base = rng.choices(words, k=60)
+    rows += [(7000, " ".join(base)), (7000, " ".join(base[1:])), (7001, "one"), (7002, "ONE"), (7003, ""), (7004, None)]
+    sets = [shingles(text) for _, text in rows]
+    links = [sum(i != j and bool(a) and 100 * len(a & b) >= 80 * len(a | b) for j, b in enumerate(sets))
+             for i, a in enumerate(sets)]
+    found = similar_groups(make(rows), count_links=True).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.n_links) for r in found) == sorted(
+        (i, len(s), n) for (i, _), s, n in zip(rows, sets, links))
+    sizes = {r.component_id: sum(x.component_id == r.component_id for x in found) for r in found}
+    assert any(0 < r.n_links < sizes[r.component_id] - 1 for r in found)
