@@ -26,9 +26,17 @@ _PATTERNS = {
     "ip": re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"),
     "card": re.compile(r"[0-9](?:[ -]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
-    "iban": re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b"),
     "ssn": re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"),
 }
+_IBAN_START = re.compile(r"\b[A-Z]{2}[0-9]{2}")
+#: Characters of an account number (IBAN) by country.
+_IBAN_SIZES = {country: size for size, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
+_IBAN_RESTS = {size: re.compile(rf"(?: ?[A-Z0-9]){{{size - 4}}}\b") for size in set(_IBAN_SIZES.values())}
 _START_SCORE = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.8, "ssn": 0.4}
 #: Words that make a kind likelier when they stand shortly before a span.
 _CONTEXT = {
@@ -50,8 +58,6 @@ def _mod_97(code: str) -> bool:
 def _valid(kind: str, found: str) -> bool:
     if kind == "ip":
         return all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in found.split("."))
-    if kind == "iban":
-        return _mod_97(found.replace(" ", ""))
     digits = "".join(c for c in found if c.isdigit())
     if kind == "card":
         return 14 <= len(digits) <= 19 and _luhn(digits)
@@ -70,6 +76,19 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
             yield start, last
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """The country tells where a number ends, so words and numbers behind it do not matter."""
+    start = _IBAN_START.search(text)
+    while start:
+        size = _IBAN_SIZES.get(start[0][:2])
+        rest = size and _IBAN_RESTS[size].match(text, start.end())
+        if rest and _mod_97((start[0] + rest[0]).replace(" ", "")):
+            yield start.start(), rest.end()
+            start = _IBAN_START.search(text, rest.end())
+        else:
+            start = _IBAN_START.search(text, start.end())
+
+
 def _score(kind: str, text: str, start: int) -> float:
     before = re.findall(r"[a-z]+", text[max(0, start - CONTEXT_CHARS):start].lower())
     return min(1.0, _START_SCORE[kind] + 0.3 * (not _CONTEXT[kind].isdisjoint(before)))
@@ -78,6 +97,7 @@ def _score(kind: str, text: str, start: int) -> float:
 def find_spans(text: str) -> list[tuple[str, int, int, float]]:
     """All spans as (kind, start, end, score), by start and then in the order of KINDS; offsets count code points."""
     found = [("email", *span) for span in _emails(text)] if "@" in text else []
+    found += [("iban", *span) for span in _ibans(text)]
     for kind, pattern in _PATTERNS.items():
         if kind != "phone" or "+" in text:
             found += [(kind, m.start(), m.end()) for m in pattern.finditer(text)

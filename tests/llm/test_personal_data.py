@@ -47,6 +47,14 @@ def test_checksums_and_context():
     assert find_spans("call +49 (30) 1234567")[0][3] > find_spans("or +49 (30) 1234567")[0][3]
 
 
+def test_account_numbers_end_where_their_country_says():
+    first, second = "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"
+    for text in (f"{first} BIC COBADEFF", f"{first} 17 EUR", f"AB12 {first} {second} {second} X"):
+        found = [text[start:end] for kind, start, end, _ in find_spans(text) if kind == "iban"]
+        assert found == [x for x in (first, second, second) if x in text]
+    assert not find_spans(f"{second}7")
+
+
 def test_long_runs_take_linear_time():
     start = time.perf_counter()
     for unit in ("a", "1", "1.", "a.", "+1", "1 ", "@a", "A1", "-"):
