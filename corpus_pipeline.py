@@ -21,9 +21,9 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that a classifier, learned from the labelled ones, rates as bad."""
+    """Drop documents that a classifier, learned from the labelled ones, rates as bad, empty ones included."""
     labels = spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", F.col("quality").alias("label"))
-    scores = quality.quality_scores(docs.where("text <> ''"), quality.fit(docs, labels))
+    scores = quality.quality_scores(docs, quality.fit(docs, labels))
     return _without(docs, scores.where("score < 0.5"))
 
 
