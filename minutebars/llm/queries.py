@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minutebars.llm import contamination, copies, jaccard, language, packing, personal_data, quality, relative_lz
-from minutebars.llm import token_files, urls
+from minutebars.llm import token_files, urls, whitening
 from minutebars.llm.tokens import tokenizer_file
 from minutebars.sources.tables import table_path
 
@@ -97,3 +97,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = quality.fit(docs, labels.where(~_held_out()).select("doc_id", F.col("quality").alias("label")))
     return quality.quality_scores(docs, weights).select(
         "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the 16 main axes of all, each scaled to a variance of one."""
+    found = whitening.whiten(_read(spark, data_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
