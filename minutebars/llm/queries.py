@@ -70,7 +70,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def equal_text_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents have exactly the same text, and which one of them stays."""
     found = copies.equal_texts(_read(spark, data_dir, "documents"))
-    return found.select("doc_id", "keep_id", "group_size", "kept", F.sha2("text", 256).alias("text_sha256"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
