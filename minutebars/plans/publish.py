@@ -23,7 +23,7 @@ from minutebars.schemas import PUBLIC_COLUMNS, RAW_BARS, TABLES
 from minutebars.functions.codes import canonical_code
 from minutebars.functions.plan import spread
 from minutebars.session import checkpoint_dir, materialize, scratch_dir
-from minutebars.sources import files, sinks
+from minutebars.sources import files, sinks, store
 from minutebars.sources.tables import read_table
 from minutebars.sources.universe import load_universe
 
@@ -59,8 +59,8 @@ def write_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the rebuilt bars as a sorted, compressed snapshot and read it back."""
     root = scratch_dir(spark, "snapshot")
     compacted = snapshot.compact_parts(snapshot.scan_raw_parts(read_table(spark, data_dir, "raw_bars")))
-    sinks.write_snapshot(compacted, root)
-    return sinks.read_snapshot(spark, root)
+    store.write_snapshot(compacted, root)
+    return store.read_snapshot(spark, root)
 
 
 def write_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,8 +137,8 @@ def rebuild(spark: SparkSession, data_dir: str, root: str, markers=FORBIDDEN_MAR
         published.select(*snapshot.KEY).distinct(), snapshot.KEY, "left_anti"
     )
     new_series = snapshot.compact_parts(scanned.join(unpublished, snapshot.KEY, "left_semi"))
-    sinks.write_snapshot(new_series, f"{root}/snapshot")
-    built = sinks.read_snapshot(spark, f"{root}/snapshot").join(unpublished, snapshot.KEY, "left_semi")
+    store.write_snapshot(new_series, f"{root}/snapshot")
+    built = store.read_snapshot(spark, f"{root}/snapshot").join(unpublished, snapshot.KEY, "left_semi")
     after = published.select(*PUBLIC_COLUMNS).unionByName(built)
     frames = coverage_plans.coverage_frames(spark, data_dir, bars=after)
     reports = write_coverage_reports(frames, f"{root}/reports")
@@ -157,7 +157,7 @@ def scan_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files of a freshly written snapshot and its reports that hold a forbidden marker."""
     root = scratch_dir(spark, "published")
     compacted = snapshot.compact_parts(snapshot.scan_raw_parts(read_table(spark, data_dir, "raw_bars")))
-    sinks.write_snapshot(compacted, f"{root}/snapshot")
+    store.write_snapshot(compacted, f"{root}/snapshot")
     write_coverage_reports(coverage_plans.coverage_frames(spark, data_dir), f"{root}/reports")
     return files.scan_markers(files.file_facts(files.list_files(spark, root)), FORBIDDEN_MARKERS)
 
@@ -246,7 +246,7 @@ def export_run(spark: SparkSession, data_dir: str, root: str | None = None, run_
         snapshot.overlay_snapshot(existing, incoming, touched).join(touched, snapshot.KEY, "left_semi"),
         "export_overlay",
     )
-    sinks.write_snapshot(after, f"{root}/snapshot")
+    store.write_snapshot(after, f"{root}/snapshot")
     stats = snapshot.overlay_stats(existing, incoming)
     keyed = outcomes.where(F.col("status") == "complete").withColumn(
         "symbol", F.substring_index("ts_code", ".", 1)).withColumn("exchange", F.substring_index("ts_code", ".", -1))

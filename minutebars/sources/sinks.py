@@ -1,6 +1,6 @@
-"""Writers of the raw layer, the snapshot, run logs and reports.
+"""Writers of the raw layer, run logs and reports.
 
-Every writer is idempotent per unit of work: parts, snapshot partitions and
+Every writer is idempotent per unit of work: parts and
 runs are partition values written with dynamic partition overwrite, so a
 rerun replaces exactly what it rewrites and leaves everything else alone.
 Each writer has a reader that gives back the rows with their declared
@@ -14,10 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from minutebars.schemas import PUBLIC_BARS, PUBLIC_COLUMNS, RAW_BARS, SCHEMA_VERSION, _struct
-from minutebars.session import materialize
+from minutebars.schemas import RAW_BARS, _struct
 
-# Snapshot files: zstd-compressed Parquet.
 PARQUET_OPTIONS = {"compression": "zstd"}
 
 RAW_PART_SCHEMA = _struct(
@@ -53,52 +51,6 @@ def read_raw_parts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(RAW_PART_SCHEMA).parquet(root)
 
 
-SNAPSHOT_SCHEMA = StructType(list(PUBLIC_BARS.fields) + [StructField("month", StringType(), True)])
-
-
-def write_snapshot(bars: DataFrame, root: str, partitions: int | None = None) -> None:
-    """Write public bars partitioned by (exchange, month), sorted by (symbol, timestamp).
-
-    In a snapshot that exists already, ``bars`` replaces the months it has of
-    each instrument; other months and other instruments stay.  Only the files
-    of months present in ``bars`` are read and rewritten.  Range partitioning
-    on the full bar key gives every task an even share even when one
-    instrument dominates.  The schema version is recorded beside the data in
-    ``_meta``.
-    """
-    spark = bars.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    out = bars.select(*PUBLIC_COLUMNS).withColumn("month", F.date_format("timestamp", "yyyyMM"))
-    if _exists(spark, root):
-        out = materialize(out, "snapshot_bars")
-        out = out.unionByName(_untouched_series(out, root))
-    out = out.repartitionByRange(n, "exchange", "month", "symbol", "timestamp").sortWithinPartitions(
-        "exchange", "month", "symbol", "timestamp"
-    )
-    _dynamic(out).partitionBy("exchange", "month").options(**PARQUET_OPTIONS).parquet(root)
-    spark.createDataFrame([(SCHEMA_VERSION,)], "schema_version int").coalesce(1).write.mode(
-        "overwrite"
-    ).json(f"{root.rstrip('/')}/_meta")
-
-
-def _untouched_series(bars: DataFrame, root: str) -> DataFrame:
-    """Stored rows of other instruments in the (exchange, month) partitions that ``bars`` has."""
-    series = bars.select("exchange", "month", "symbol").distinct()
-    # A few hundred at most, one for each month of trading; as literals they prune the scan.
-    months = [r.month for r in bars.select("month").distinct().collect()]
-    stored = bars.sparkSession.read.schema(SNAPSHOT_SCHEMA).parquet(root).where(F.col("month").isin(months))
-    return stored.join(series.select("exchange", "month").distinct(), ["exchange", "month"], "left_semi") \
-        .join(series, ["exchange", "month", "symbol"], "left_anti")
-
-
-def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(root).select(*PUBLIC_COLUMNS)
-
-
-def read_snapshot_version(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema("schema_version int").json(f"{root.rstrip('/')}/_meta")
-
-
 def write_run_log(rows: DataFrame, run_id: str, root: str) -> None:
     """Append one run's rows under ``run_id``; rewriting a run replaces only that run."""
     _dynamic(rows.withColumn("run_id", F.lit(run_id))).partitionBy("run_id") \

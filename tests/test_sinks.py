@@ -3,9 +3,11 @@
 import datetime as dt
 import glob
 import os
+import shutil
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from minutebars.operators import coverage as cov
@@ -16,7 +18,7 @@ from minutebars.plans import ingest as ingest_plans
 from minutebars.plans.publish import raw_parts_from_answers
 from minutebars.plans.snapshot import stored_snapshot
 from minutebars.schemas import PUBLIC_BARS
-from minutebars.sources import files, sinks
+from minutebars.sources import files, sinks, store
 from minutebars.sources.tables import read_table
 
 from helpers import rows_of
@@ -43,15 +45,51 @@ def test_raw_parts_round_trip_and_rewrite_one_part(spark, sf001):
 def test_snapshot_round_trip_sorted(spark, sf001):
     root = tempfile.mkdtemp(prefix="snap-")
     bars = snapshot.compact_parts(snapshot.scan_raw_parts(read_table(spark, sf001, "raw_bars")))
-    sinks.write_snapshot(bars, root)
-    back = sinks.read_snapshot(spark, root)
+    store.write_snapshot(bars, root)
+    back = store.read_snapshot(spark, root)
     assert rows_of(back) == rows_of(bars)
     assert back.where(F.col("symbol").startswith("0")).count() > 0  # leading zeros kept
-    for path in glob.glob(f"{root}/exchange=*/month=*/*.parquet"):
+    for path in glob.glob(f"{root}/bars/version=*/exchange=*/month=*/*.parquet"):
+        group = pq.ParquetFile(path).metadata.row_group(0).column(0)
+        assert group.compression == "ZSTD" and "PLAIN_DICTIONARY" in group.encodings
         t = pq.read_table(path, columns=["symbol", "timestamp"]).to_pylist()
         keys = [(r["symbol"], r["timestamp"]) for r in t]
         assert keys == sorted(keys)
-    assert sinks.read_snapshot_version(spark, root).first().schema_version == 1
+    assert {r.schema_version for r in store.months(spark, root).collect()} == {1}
+
+
+def test_snapshot_files_have_row_groups_of_a_fixed_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setitem(store.ENCODING, "parquet.block.row.count.limit", "1000")
+    minutes = spark.range(2500).selectExpr(
+        "'000001' AS symbol", "'SZ' AS exchange", "timestampadd(SECOND, id, TIMESTAMP_NTZ'2024-01-02 09:30:00') AS timestamp",
+        *[f"CAST(1 AS double) AS {c}" for c in ("open", "high", "low", "close")], "id AS volume", "CAST(2 AS double) AS turnover")
+    store.write_snapshot(minutes, str(tmp_path / "s"), partitions=1)
+    [path] = glob.glob(f"{tmp_path}/s/bars/*/*/*/*.parquet")
+    meta = pq.ParquetFile(path).metadata
+    assert [meta.row_group(i).num_rows for i in range(meta.num_row_groups)] == [1000, 1000, 500]
+
+
+def test_snapshot_stays_readable_when_a_writer_stops(spark, tmp_path, monkeypatch):
+    root = str(tmp_path / "snapshot")
+    row = ("600000", "SH", dt.datetime(2024, 1, 2, 9, 31), 1.0, 1.0, 1.0, 1.0, 5, 5.0)
+    first, second = (spark.createDataFrame([(*row[:8], turnover)], PUBLIC_BARS) for turnover in (5.0, 6.0))
+    store.write_snapshot(first, root)
+    for step in ("materialize", "_untouched_series", "_matching"):
+        def stop(*args, real=getattr(store, step), **kwargs):
+            if step != "_matching" or "/bars/version=" in args[1]:
+                raise RuntimeError("stopped")
+            return real(*args, **kwargs)
+        with monkeypatch.context() as patch:
+            patch.setattr(store, step, stop)
+            with pytest.raises(RuntimeError, match="stopped"):
+                store.write_snapshot(second, root)
+        assert [r.turnover for r in store.read_snapshot(spark, root).collect()] == [5.0]
+    # The months are listed, but the list was never completed.
+    listed = max(glob.glob(f"{root}/versions/*"))
+    shutil.copytree(listed, f"{root}/versions/00000009-half", ignore=shutil.ignore_patterns("_SUCCESS"))
+    assert [r.turnover for r in store.read_snapshot(spark, root).collect()] == [5.0]
+    store.write_snapshot(second, root)
+    assert [r.turnover for r in store.read_snapshot(spark, root).collect()] == [6.0]
 
 
 def test_snapshot_keeps_other_instruments_and_months(spark, tmp_path):
@@ -61,15 +99,15 @@ def test_snapshot_keeps_other_instruments_and_months(spark, tmp_path):
     def write(*bars):
         rows = [tuple((columns | {"symbol": s, "exchange": e, "timestamp": dt.datetime(2024, m, 2, 9, minute),
                                   "close": c}).values()) for s, e, m, minute, c in bars]
-        sinks.write_snapshot(spark.createDataFrame(rows, PUBLIC_BARS), root)
+        store.write_snapshot(spark.createDataFrame(rows, PUBLIC_BARS), root)
 
     write(("600000", "SH", 1, 31, 1.0), ("600000", "SH", 1, 32, 1.1), ("600000", "SH", 2, 31, 1.2))
     write(("600001", "SH", 1, 31, 2.0), ("000001", "SZ", 1, 31, 3.0))
     write(("600000", "SH", 1, 31, 9.0))
-    found = {(r.symbol, r.timestamp.month, r.timestamp.minute, r.close) for r in sinks.read_snapshot(spark, root).collect()}
+    found = {(r.symbol, r.timestamp.month, r.timestamp.minute, r.close) for r in store.read_snapshot(spark, root).collect()}
     assert found == {("600000", 1, 31, 9.0), ("600000", 2, 31, 1.2), ("600001", 1, 31, 2.0), ("000001", 1, 31, 3.0)}
     write()
-    assert sinks.read_snapshot(spark, root).count() == 4
+    assert store.read_snapshot(spark, root).count() == 4
 
 
 def test_unreadable_files_are_reported(spark, tmp_path):
