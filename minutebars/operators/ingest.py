@@ -200,6 +200,11 @@ def to_raw_bars(newest: DataFrame, clipped: DataFrame) -> DataFrame:
     )
 
 
+def empty_answer() -> Column:
+    """Whether an accepted answer says that there are no bars, rather than giving bars that cannot be decoded."""
+    return (F.coalesce(F.col("items"), F.lit(0)) == 0) & F.coalesce(F.ltrim("_bars").startswith("["), F.lit(True))
+
+
 def ingest_receipts(newest: DataFrame, decoded: DataFrame, raw: DataFrame) -> DataFrame:
     """One outcome per request from its newest answer.
 
@@ -216,11 +221,10 @@ def ingest_receipts(newest: DataFrame, decoded: DataFrame, raw: DataFrame) -> Da
     base = newest.join(decoded_ok, "response_id", "left").join(stats, "request_id", "left")
     rows = F.coalesce(F.col("_rows"), F.lit(0)).cast("long")
     complete = rows >= 1
-    empty_answer = (F.coalesce(F.col("items"), F.lit(0)) == 0) & F.coalesce(F.ltrim("_bars").startswith("["), F.lit(True))
     error = (
         F.when(complete, F.lit(None).cast("string"))
         .when(F.col("error").isNotNull(), F.col("error"))
-        .when(~empty_answer & F.col("_decoded").isNull(), F.lit("decode"))
+        .when(~empty_answer() & F.col("_decoded").isNull(), F.lit("decode"))
         .otherwise(F.lit("no_bars"))
     )
     return base.select(

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from minutebars.functions.codes import split_ts_code
+from minutebars.functions.dates import day_from_14
+from minutebars.functions.text import strip
 from minutebars.operators.dedup import keep_last
 from minutebars.operators.quality import CHUNK_ROWS
 
@@ -256,6 +258,78 @@ def history_boundaries(outcomes: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
+EXPORT = ["requested_start", "requested_end"]
+
+
+def _export_members(manifest: DataFrame, universe: DataFrame, asset: str) -> DataFrame:
+    """Each code that an export tried, whether any of its rows is complete, and whether it is a member of the universe.
+
+    Runs with the same requested range are shards of one export.
+    """
+    done = F.bool_or(F.coalesce(F.col("status") == COMPLETE, F.lit(False)))
+    tried = manifest.where(F.col("asset") == asset).groupBy(*EXPORT, "ts_code").agg(done.alias("_done"))
+    return tried.join(universe.select("ts_code", F.lit(True).alias("_member")), "ts_code", "left")
+
+
+def export_completeness(manifest: DataFrame, universe: DataFrame, asset: str = "stock") -> DataFrame:
+    """How far each export covered the intended universe, and how many codes it exported beyond it."""
+    member = F.col("_member").isNotNull()
+    size = F.coalesce(universe.agg(F.count(F.lit(1))).scalar(), F.lit(0))
+    counts = _export_members(manifest, universe, asset).groupBy(*EXPORT).agg(
+        F.count_if(member & F.col("_done")).alias("completed"), F.count_if(member & ~F.col("_done")).alias("failed"),
+        F.count_if(~member).alias("outside_universe"))
+    rows = counts.withColumn("universe", size).withColumn("not_attempted", F.col("universe") - F.col("completed") - F.col("failed"))
+    return rows.select(*EXPORT, "universe", "completed", "failed", "not_attempted", "outside_universe",
+                       (F.col("failed") + F.col("not_attempted") + F.col("outside_universe") == 0).alias("matches"))
+
+
+def incomplete_members(manifest: DataFrame, universe: DataFrame, asset: str = "stock") -> DataFrame:
+    """Members of the universe that an export failed to complete or never tried, with that state."""
+    tried = _export_members(manifest, universe, asset)
+    failed = tried.where("_member AND NOT _done").select(*EXPORT, "ts_code", F.lit("failed").alias("state"))
+    # One entry for each export, so about one a month.
+    exports = tried.agg(F.collect_set(F.struct(*EXPORT))).scalar()
+    attempted = tried.groupBy("ts_code").agg(F.collect_set(F.struct(*EXPORT)).alias("_tried"))
+    missed = universe.select("ts_code").join(attempted, "ts_code", "left").withColumn("_all", exports)
+    left = F.when(F.col("_tried").isNull(), F.col("_all")).otherwise(F.array_except("_all", "_tried"))
+    return failed.unionByName(missed.select("ts_code", F.inline(left)).withColumn("state", F.lit("not_attempted")))
+
+
+def triage_failures(manifest: DataFrame, listing_days: DataFrame) -> DataFrame:
+    """What to do about every request that did not complete.
+
+    ``listing_days`` has ``asset``, ``ts_code``, ``listing_date`` and ``delisting_date``; unknown days rule
+    nothing out.  ``cured``: a complete request covers the range.  ``run_down``: nothing in the run completed.
+    ``request_error``: the message says something other than that there are no bars.  ``not_listed``: the range lies outside the
+    listing.  ``before_history``: the source's bars begin later.  Else ``no_data``.
+    """
+    complete = F.coalesce(F.col("status") == COMPLETE, F.lit(False))
+    lines = F.filter(F.transform(F.split("error", r"\r\n|\r|\n"), strip), lambda line: line != "")
+    failed = manifest.where(~complete).withColumn("message", F.try_element_at(lines, F.lit(-1)))
+    same = failed.where("message IS NOT NULL").groupBy("message").agg(F.count(F.lit(1)).alias("same_message"))
+    runs = manifest.groupBy("run_id").agg(F.bool_or(complete).alias("_any_complete"))
+    # One entry for each run that an instrument was part of.
+    done = manifest.where(complete).groupBy("ts_code", "asset").agg(F.collect_set(F.struct(*EXPORT)).alias("_done"))
+    rows = (failed.join(same, "message", "left").join(runs, "run_id").join(done, ["ts_code", "asset"], "left")
+            .join(listing_days, ["ts_code", "asset"], "left"))
+    start, end = F.col("requested_start"), F.col("requested_end")
+
+    def any_done(test) -> Column:
+        return F.coalesce(F.exists("_done", test), F.lit(False))
+
+    outside = F.coalesce(day_from_14(end) < F.col("listing_date"), F.lit(False)) | F.coalesce(
+        day_from_14(start) > F.col("delisting_date"), F.lit(False))
+    finding = (
+        F.when(any_done(lambda d: (d.requested_start <= start) & (d.requested_end >= end)), "cured")
+        .when(~F.col("_any_complete"), "run_down")
+        .when(~F.coalesce(F.lower("message").contains("no bars"), F.lit(False)), "request_error")
+        .when(outside, "not_listed")
+        .when(any_done(lambda d: d.requested_start > start) & ~any_done(lambda d: d.requested_start < start), "before_history")
+        .otherwise("no_data")
+    )
+    return rows.select("run_id", "ts_code", "message", "same_message", finding.alias("finding"))
+
+
 class RunFailed(RuntimeError):
     """Raised when a run, a batch or a publication check did not pass."""
 

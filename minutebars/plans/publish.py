@@ -75,10 +75,11 @@ def write_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_coverage_reports(frames: coverage_plans.CoverageFrames, root: str) -> dict[str, DataFrame]:
     """Write coverage, intervals and absent instruments as CSV and the summary as JSON."""
-    report = cov.coverage_report(frames.bars, frames.days, frames.ranges, frames.expected, frames.calendar)
-    intervals = cov.missing_intervals(frames.missing)
-    absent = cov.absent_instruments(frames.listings, frames.days)
-    summary = cov.snapshot_summary(frames.bars, frames.calendar, report, intervals, absent)
+    report = materialize(
+        cov.coverage_report(frames.bars, frames.days, frames.ranges, frames.expected, frames.calendar), "coverage_report")
+    intervals = materialize(cov.missing_intervals(frames.missing), "missing_intervals")
+    absent = materialize(cov.absent_instruments(frames.listings, frames.days), "absent_instruments")
+    summary = cov.snapshot_summary(frames.calendar, report, intervals, absent)
     sinks.write_csv_report(report, f"{root}/coverage", ["exchange", "symbol"])
     sinks.write_csv_report(intervals, f"{root}/missing_intervals", ["exchange", "symbol", "start_date"])
     sinks.write_csv_report(absent, f"{root}/absent_instruments", ["exchange", "symbol"])
@@ -98,8 +99,8 @@ def export_bars_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one CSV extract per valid history request and report what was written."""
     root = scratch_dir(spark, "extracts")
     requests = req.history_requests(req.validate_requests(read_table(spark, data_dir, "commands")))
-    answers = req.answer_history(requests, stored_snapshot(spark, data_dir))
-    report = req.extract_report(requests, answers)
+    answers = materialize(req.answer_history(requests, stored_snapshot(spark, data_dir)), "answers")
+    report = materialize(req.extract_report(requests, answers), "extract_report")
     sinks.write_extracts(answers, report.where(F.col("empty")), root)
     return report
 

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from minutebars.functions.dates import loose_date
 from minutebars.operators import ingest, runs
+from minutebars.operators.dedup import keep_last
 from minutebars.plans import ingest as ingest_plans
 from minutebars.plans.snapshot import reconcile_layers
-from minutebars.session import materialize
+from minutebars.session import materialize, scratch_dir
+from minutebars.sources.sinks import write_csv_report
 from minutebars.sources.tables import read_table
+from minutebars.sources.universe import load_listings, load_universe
 
 
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +67,22 @@ def publication_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = validation_summary(spark, data_dir)
     return runs.publication_gate(summary, reconcile_layers(spark, data_dir),
                                  read_table(spark, data_dir, "minute_bars"))
+
+
+def export_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each stock export covered the intended universe; members without a complete part are written with their state."""
+    manifest = read_table(spark, data_dir, "run_manifest")
+    universe = materialize(load_universe(read_table(spark, data_dir, "stock_basic")), "universe")
+    write_csv_report(runs.incomplete_members(manifest, universe), scratch_dir(spark, "incomplete_members"),
+                     ["requested_start", "requested_end", "ts_code"])
+    return runs.export_completeness(manifest, universe)
+
+
+def triage_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to do about every failed export request."""
+    stocks = load_listings(read_table(spark, data_dir, "stock_basic")).select(
+        F.concat("symbol", F.lit("."), "exchange").alias("ts_code"), F.lit("stock").alias("asset"), "listing_date", "delisting_date")
+    funds = keep_last(read_table(spark, data_dir, "fund_basic"), ["ts_code"], ["row_no"]).select(
+        "ts_code", F.lit("etf").alias("asset"), loose_date(F.col("list_date")).alias("listing_date"),
+        loose_date(F.col("delist_date")).alias("delisting_date"))
+    return runs.triage_failures(read_table(spark, data_dir, "run_manifest"), stocks.unionByName(funds))

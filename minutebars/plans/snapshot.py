@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from minutebars.operators import quality, resample, snapshot
+from minutebars.functions.plan import spread
+from minutebars.operators import ingest, parts, quality, research, resample, rollups, snapshot
 from minutebars.session import materialize
 from minutebars.sources.tables import read_table, read_with_stored_order
 
@@ -121,3 +123,38 @@ def resample_bars_1d(spark: SparkSession, data_dir: str) -> DataFrame:
     return resample.resample_bars(latest_snapshot(spark, data_dir), "1d")
 
 
+
+
+def part_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw parts whose requested ranges overlap, and how many minutes each later one rewrites."""
+    return parts.part_overlap_report(_scanned(spark, data_dir))
+
+
+def snapshot_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which raw part, or the history before any, supplies how many published minutes."""
+    return parts.snapshot_provenance(read_table(spark, data_dir, "minute_bars"), _scanned(spark, data_dir))
+
+
+def check_terminal_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the terminal's coarser bars differ from stored minutes."""
+    rows = read_table(spark, data_dir, "period_responses").where(F.col("period").isin(rollups.PERIODS))
+    answers = materialize(ingest.scan_responses(spread(rows)).drop("body"), "period_answers")
+    decoded = materialize(ingest.decode_bars(answers), "period_bars")
+    return rollups.check_terminal_rollups(
+        rollups.terminal_bars(answers, ingest.clip_to_range(decoded, answers)), rollups.used_ranges(answers, decoded),
+        rollups.rolled_up(latest_snapshot(spark, data_dir)))
+
+
+def check_volume_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which volume is in lots or was converted twice, in both layers."""
+    return research.check_volume_units({"raw": _compacted(spark, data_dir), "public": latest_snapshot(spark, data_dir)})
+
+
+def sector_indices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily equal-weighted index of every sector."""
+    return research.sector_indices(read_table(spark, data_dir, "sector_membership"), resample_bars_1d(spark, data_dir))
+
+
+def session_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All instruments on one grid of session minutes."""
+    return research.session_panel(latest_snapshot(spark, data_dir))

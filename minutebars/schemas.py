@@ -51,6 +51,10 @@ RESPONSES = _struct(
     "response_id long, request_id string, code string, requested_start string, "
     "requested_end string, received_at ts, body string"
 )
+PERIOD_RESPONSES = _struct(
+    "response_id long, request_id string, code string, period string, requested_start string, "
+    "requested_end string, received_at ts, body string"
+)
 COMMANDS = _struct("file_name string, arrived_at ts, body string")
 STOCK_BASIC = _struct(
     "row_no long, ts_code string, code string, symbol string, exchange string, name string, "
@@ -62,6 +66,7 @@ FUND_BASIC = _struct(
 )
 ACTIVE_ETFS = _struct("row_no long, ts_code string, name string")
 CALENDAR_DOCS = _struct("doc_id long, file_name string, body string")
+EXCHANGE_CALENDARS = _struct("doc_id long, exchange string, file_name string, body string")
 SECTOR_MEMBERSHIP = _struct("sector string, ts_code string")
 PART_RECEIPTS = _struct(
     "raw_file string, status string, ts_code string, asset string, requested_start string, "
@@ -78,11 +83,13 @@ TABLES = {
     "raw_bars": RAW_BARS,
     "minute_bars": PUBLIC_BARS,
     "responses": RESPONSES,
+    "period_responses": PERIOD_RESPONSES,
     "commands": COMMANDS,
     "stock_basic": STOCK_BASIC,
     "fund_basic": FUND_BASIC,
     "active_etfs": ACTIVE_ETFS,
     "calendar_docs": CALENDAR_DOCS,
+    "exchange_calendars": EXCHANGE_CALENDARS,
     "sector_membership": SECTOR_MEMBERSHIP,
     "part_receipts": PART_RECEIPTS,
     "run_manifest": RUN_MANIFEST,
