@@ -36,6 +36,13 @@ class PublicationBlocked(RuntimeError):
     """Raised when a build has failures or a published file holds a marker."""
 
 
+def refuse_markers(spark: SparkSession, root: str, markers: tuple[str, ...] = FORBIDDEN_MARKERS) -> None:
+    """Stop when a written file holds a forbidden marker or cannot be searched."""
+    hits = files.scan_markers(files.file_facts(files.list_files(spark, root)), markers)
+    if not hits.isEmpty():
+        raise PublicationBlocked("a published file holds a forbidden marker or cannot be read")
+
+
 def raw_parts_from_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw bars of every request's newest answer with their range label."""
     newest, _, raw = ingest_plans.raw_bars_from_answers(spark, data_dir)
@@ -143,9 +150,7 @@ def rebuild(spark: SparkSession, data_dir: str, root: str, markers=FORBIDDEN_MAR
     after = published.select(*PUBLIC_COLUMNS).unionByName(built)
     frames = coverage_plans.coverage_frames(spark, data_dir, bars=after)
     reports = write_coverage_reports(frames, f"{root}/reports")
-    hits = files.scan_markers(files.file_facts(files.list_files(spark, root)), markers)
-    if hits.limit(1).count() > 0:
-        raise PublicationBlocked("a published file holds a forbidden marker or cannot be read")
+    refuse_markers(spark, root, markers)
     return RebuildResult(after, reports, root)
 
 
