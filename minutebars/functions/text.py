@@ -41,8 +41,10 @@ def after_last(c: Column, sep: str) -> Column:
 def is_json_object(text: Column) -> Column:
     """Whether a text is one JSON object with nothing but white space around it.
 
-    Spark's JSON functions ignore what follows a value, so the text is also read
-    as the only item of a list.
+    Spark's JSON functions ignore what follows a value, so the text is also read as a list whose second and last
+    item is the text's own digest: whatever else the text holds, it cannot close the list before that.
     """
-    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")) == 1
+    digest = F.md5(text)
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')), "array<string>")
+    alone = (F.size(items) == 2) & (F.get(items, F.lit(1)) == digest)
     return F.coalesce(F.json_object_keys(text).isNotNull() & alone, F.lit(False))

@@ -19,9 +19,3 @@ def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     """One whole row per ``keys``: the one that sorts last by ``order``."""
     w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_first() for c in order])
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
-
-
-def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One whole row per ``keys``: the one that sorts first by ``order``."""
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order])
-    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")

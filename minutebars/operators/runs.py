@@ -180,10 +180,9 @@ def validation_summary(checked: DataFrame) -> DataFrame:
     )
 
 
-def validate_batch(manifest: DataFrame, facts: DataFrame) -> DataFrame:
-    """The verdict of each asset's latest run."""
-    latest = manifest.join(latest_runs(manifest), ["asset", "run_id"], "left_semi")
-    return _verdict(validate_parts(latest, facts), ["asset", "run_id"]).select(
+def validate_batch(checked: DataFrame) -> DataFrame:
+    """The verdict of each asset's run, from the checked parts of its latest one."""
+    return _verdict(checked, ["asset", "run_id"]).select(
         "asset", "run_id", "instruments", "completed", "failed", "records", "first_trade_time",
         "last_trade_time", "status",
     )

@@ -250,63 +250,28 @@ def input_files(scanned: DataFrame) -> DataFrame:
     )
 
 
-def instrument_profile(scanned: DataFrame, compacted: DataFrame) -> DataFrame:
-    """Per rebuilt instrument: input files, records kept, duplicates removed, time bounds."""
-    raw_rows = scanned.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_raw_rows"))
-    kept = compacted.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("records"),
-        F.min("timestamp").alias("first_timestamp"),
-        F.max("timestamp").alias("last_timestamp"),
-    )
-    return (
-        input_files(scanned)
-        .join(raw_rows, KEY)
-        .join(kept, KEY, "left")
-        .select(
-            *KEY,
-            F.col("input_files").cast("long").alias("input_files"),
-            F.coalesce(F.col("records"), F.lit(0)).cast("long").alias("records"),
-            (F.col("_raw_rows") - F.coalesce(F.col("records"), F.lit(0))).cast("long").alias(
-                "duplicate_records_removed"
-            ),
-            "first_timestamp",
-            "last_timestamp",
-        )
-    )
-
-
-def incremental_build(scanned: DataFrame, compacted: DataFrame, published: DataFrame) -> DataFrame:
-    """Profile every raw instrument; published ones are reused, not rebuilt."""
-    profile = instrument_profile(scanned, compacted)
-    stored = published.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("_p_records"),
-        F.min("timestamp").alias("_p_first"),
-        F.max("timestamp").alias("_p_last"),
-    )
-    joined = profile.join(stored, KEY, "left")
-    reused = F.col("_p_records").isNotNull()
-    return joined.select(
-        *KEY,
-        reused.alias("reused"),
-        "input_files",
-        F.when(reused, F.col("_p_records")).otherwise(F.col("records")).cast("long").alias("records"),
-        F.when(reused, F.lit(0)).otherwise(F.col("duplicate_records_removed")).cast("long").alias(
-            "duplicate_records_removed"
-        ),
-        F.when(reused, F.col("_p_first")).otherwise(F.col("first_timestamp")).alias("first_timestamp"),
-        F.when(reused, F.col("_p_last")).otherwise(F.col("last_timestamp")).alias("last_timestamp"),
-    )
+def instrument_profile(scanned: DataFrame) -> DataFrame:
+    """Per rebuilt instrument: input files, records kept, duplicates removed, time bounds.
 
+    One record is kept for each minute, so rows are counted by minute and no bar is ranked.
+    """
+    minutes = scanned.groupBy(*KEY, "trade_time").agg(F.count(F.lit(1)).alias("_rows"))
+    kept = minutes.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("records"), (F.sum("_rows") - F.count(F.lit(1))).alias("duplicate_records_removed"),
+        F.min("trade_time").alias("first_timestamp"), F.max("trade_time").alias("last_timestamp"))
+    return input_files(scanned).join(kept, KEY).select(
+        *KEY, "input_files", "records", "duplicate_records_removed", "first_timestamp", "last_timestamp")
 
-def rebuild_snapshot(compacted: DataFrame, published: DataFrame) -> DataFrame:
-    """The snapshot after an incremental build without overwrite.
 
-    Published instruments keep their stored rows exactly, duplicates
-    included; instruments only in the raw layer get their compacted rows.
-    """
-    published_keys = published.select(*KEY).distinct()
-    new_series = compacted.join(published_keys, KEY, "left_anti")
-    return published.select(*PUBLIC_COLUMNS).unionByName(new_series.select(*PUBLIC_COLUMNS))
+def incremental_build(scanned: DataFrame, published: DataFrame) -> DataFrame:
+    """Profile every raw instrument; published ones are reused, not rebuilt, so only their files are counted."""
+    stored = published.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("records"), F.min("timestamp").alias("first_timestamp"), F.max("timestamp").alias("last_timestamp"))
+    reused = input_files(scanned).join(stored, KEY).withColumns(
+        {"reused": F.lit(True), "duplicate_records_removed": F.lit(0).cast("long")})
+    built = instrument_profile(scanned.join(published.select(*KEY).distinct(), KEY, "left_anti")).withColumn("reused", F.lit(False))
+    return reused.unionByName(built).select(
+        *KEY, "reused", "input_files", "records", "duplicate_records_removed", "first_timestamp", "last_timestamp")
 
 
 def reconcile_layers(compacted: DataFrame, public_latest: DataFrame) -> DataFrame:

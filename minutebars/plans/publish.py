@@ -17,6 +17,7 @@ from minutebars.operators import coverage as cov
 from minutebars.operators import ingest, quality, requests as req, runs, snapshot, universe
 from minutebars.plans import coverage as coverage_plans
 from minutebars.plans import ingest as ingest_plans
+from minutebars.plans import runs as run_plans
 from minutebars.plans import universe as universe_plans
 from minutebars.plans.snapshot import stored_snapshot
 from minutebars.schemas import PUBLIC_COLUMNS, RAW_BARS, TABLES
@@ -38,7 +39,7 @@ class PublicationBlocked(RuntimeError):
 
 def refuse_markers(spark: SparkSession, root: str, markers: tuple[str, ...] = FORBIDDEN_MARKERS) -> None:
     """Stop when a written file holds a forbidden marker or cannot be searched."""
-    hits = files.scan_markers(files.file_facts(files.list_files(spark, root)), markers)
+    hits = files.scan_markers(files.list_files(spark, root), markers)
     if not hits.isEmpty():
         raise PublicationBlocked("a published file holds a forbidden marker or cannot be read")
 
@@ -165,7 +166,7 @@ def scan_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     compacted = snapshot.compact_parts(snapshot.scan_raw_parts(read_table(spark, data_dir, "raw_bars")))
     store.write_snapshot(compacted, f"{root}/snapshot")
     write_coverage_reports(coverage_plans.coverage_frames(spark, data_dir), f"{root}/reports")
-    return files.scan_markers(files.file_facts(files.list_files(spark, root)), FORBIDDEN_MARKERS)
+    return files.scan_markers(files.list_files(spark, root), FORBIDDEN_MARKERS)
 
 
 def missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,15 +175,10 @@ def missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     Every ``<table>.parquet`` file (or folder of files) is checked against
     the schema its readers declare; files lacking nothing are omitted.
     """
-    listed = files.list_files(spark, data_dir).withColumn(
-        "table", F.regexp_extract("relative", r"^([^/]+)\.parquet(/.*)?$", 1)
-    ).where(F.col("table").isin(*TABLES.keys()))
-    facts = files.file_facts(listed.drop("table")).join(listed.select("path", "table"), "path")
-    found = None
-    for name, schema in TABLES.items():
-        part = files.missing_columns(facts.where(F.col("table") == name), [f.name for f in schema.fields])
-        part = part.withColumn("table", F.lit(name))
-        found = part if found is None else found.unionByName(part)
+    declared = F.create_map(*[F.lit(x) for name, schema in TABLES.items() for x in (name, schema.names)])
+    facts = files.file_facts(files.list_files(spark, data_dir)).withColumn(
+        "table", F.regexp_extract("relative", r"^([^/]+)\.parquet(/.*)?$", 1)).where(F.col("table").isin(*TABLES))
+    found = files.missing_columns(facts, F.element_at(declared, F.col("table")))
     return found.select(F.col("relative").alias("file"), "table", "missing", "error")
 
 
@@ -289,27 +285,45 @@ def export_run(spark: SparkSession, data_dir: str, root: str | None = None, run_
     return written
 
 
-def validate_batch_job(spark: SparkSession, data_dir: str, root: str | None = None,
-                       strict: bool = True) -> DataFrame:
-    """Validate each asset's latest run: write the verdicts as JSON and the failures as CSV.
-
-    With ``strict`` the job ends with a failure when any asset's verdict is
-    ``fail``, after both files are written.
-    """
-    root = root or scratch_dir(spark, "validation")
+def _validated(spark: SparkSession, data_dir: str, latest_only: bool) -> DataFrame:
+    """Every manifest row, or those of each asset's latest run, with the first defect of its part."""
     manifest = read_table(spark, data_dir, "run_manifest")
-    facts = materialize(runs.part_facts(read_table(spark, data_dir, "raw_bars")), "part_facts")
-    latest = manifest.join(runs.latest_runs(manifest), ["asset", "run_id"], "left_semi")
-    checked = materialize(runs.validate_parts(latest, facts), "validated_parts")
-    verdicts = runs.validate_batch(manifest, facts)
+    if latest_only:
+        manifest = manifest.join(runs.latest_runs(manifest), ["asset", "run_id"], "left_semi")
+    return materialize(runs.validate_parts(manifest, runs.part_facts(read_table(spark, data_dir, "raw_bars"))), "validated_parts")
+
+
+def _write_verdicts(checked: DataFrame, verdicts: DataFrame, root: str, strict: bool) -> DataFrame:
+    """Write verdicts as JSON and the failures behind them as CSV; with ``strict``, end with a failure when there are any."""
     sinks.write_json_summary(verdicts, f"{root}/summary")
     sinks.write_csv_report(checked.where(F.col("error").isNotNull()).select("asset", "run_id", "ts_code", "error"),
-                           f"{root}/failures", ["asset", "ts_code"])
+                           f"{root}/failures", ["asset", "run_id", "ts_code"])
     if strict:
         runs.require_success(verdicts)
     return verdicts
 
 
+def validate_batch(spark: SparkSession, data_dir: str, root: str | None = None, strict: bool = False) -> DataFrame:
+    """Validate each asset's latest run and write its verdict and failures."""
+    checked = _validated(spark, data_dir, latest_only=True)
+    return _write_verdicts(checked, runs.validate_batch(checked), root or scratch_dir(spark, "validation"), strict)
+
+
+def validation_summary(spark: SparkSession, data_dir: str, root: str | None = None, strict: bool = False) -> DataFrame:
+    """Validate every run and write its verdict and failures."""
+    checked = _validated(spark, data_dir, latest_only=False)
+    return _write_verdicts(checked, runs.validation_summary(checked), root or scratch_dir(spark, "validation"), strict)
+
+
+def publish_snapshot(spark: SparkSession, data_dir: str, target: str, disclose_partial_day: bool = False) -> None:
+    """Store the dataset's snapshot at ``target``, unless a check of the publication gate fails.
+
+    A last day without closing bars passes only when it is disclosed as partial.
+    """
+    runs.require_publishable(run_plans.publication_gate(spark, data_dir), disclose_partial_day)
+    store.write_snapshot(stored_snapshot(spark, data_dir), target)
+
+
 def sync_raw_parts(spark: SparkSession, data_dir: str, mirror: str | None = None) -> DataFrame:
     """Mirror completed parts and their receipts; class each as installed, present or failed.
 

@@ -50,11 +50,6 @@ def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.validation_summary(checked)
 
 
-def validate_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict of each asset's latest run."""
-    return runs.validate_batch(read_table(spark, data_dir, "run_manifest"), _facts(spark, data_dir))
-
-
 def history_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the answers say about each code's available history."""
     newest, decoded, raw = ingest_plans.raw_bars_from_answers(spark, data_dir)

@@ -73,14 +73,14 @@ def overlay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def instrument_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Input files, records, duplicates and time bounds per rebuilt instrument."""
     scanned = _scanned(spark, data_dir)
-    return snapshot.instrument_profile(scanned, snapshot.compact_parts(scanned))
+    return snapshot.instrument_profile(scanned)
 
 
 def incremental_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiles of an incremental build: published instruments are reused."""
     scanned = _scanned(spark, data_dir)
     published = read_table(spark, data_dir, "minute_bars")
-    return snapshot.incremental_build(scanned, snapshot.compact_parts(scanned), published)
+    return snapshot.incremental_build(scanned, published)
 
 
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from minutebars.operators import requests as req
@@ -156,11 +157,11 @@ def test_marker_and_column_scans(spark):
         fh.write("fetched from tushare\n")
     with open(f"{root}/data/readme.txt", "w") as fh:
         fh.write("clean\n")
-    facts = files.file_facts(files.list_files(spark, root))
-    hits = {r.relative: r.found_in for r in files.scan_markers(facts, ["tushare"]).collect()}
+    listed = files.list_files(spark, root)
+    hits = {r.relative: r.found_in for r in files.scan_markers(listed, ["tushare"]).collect()}
     assert hits == {"data/meta.parquet": "metadata", "data/sub/TUSHARE_copy.parquet": "path",
                     "data/notes.txt": "text"}
-    lacking = {r.relative: r.missing for r in files.missing_columns(facts, ["a", "b", "c"]).collect()}
+    lacking = {r.relative: r.missing for r in files.missing_columns(files.file_facts(listed), F.array(*map(F.lit, "abc"))).collect()}
     assert lacking == {"data/clean.parquet": ["c"], "data/meta.parquet": ["c"],
                        "data/sub/TUSHARE_copy.parquet": ["c"]}
 
@@ -183,13 +184,58 @@ def test_failure_status_helpers(spark):
     require_success(verdicts.where("status = 'pass'"))
 
 
-def test_validate_batch_job_writes_and_fails(spark, sf001):
+def test_publication_is_refused_or_disclosed(spark, sf001, tmp_path, monkeypatch):
+    from minutebars.operators.runs import RunFailed
+    from minutebars.plans import runs as run_plans
+    from minutebars.sources import store
+
+    def gate(**failing):
+        rows = [(name, name not in failing, failing.get(name, 0)) for name in ("validation_pass", "layers_agree", "last_day_complete")]
+        monkeypatch.setattr(run_plans, "publication_gate", lambda *_: spark.createDataFrame(rows, "check string, passed boolean, detail long"))
+
+    target = str(tmp_path / "published")
+    for disclose, failing in ((True, {"validation_pass": 1}), (True, {"layers_agree": 2}), (False, {"last_day_complete": 3})):
+        gate(**failing)
+        with pytest.raises(RunFailed):
+            publish.publish_snapshot(spark, sf001, target, disclose)
+        assert store.read_snapshot(spark, target).isEmpty()
+    publish.publish_snapshot(spark, sf001, target, disclose_partial_day=True)
+    assert store.read_snapshot(spark, target).count() == pq.read_metadata(f"{sf001}/minute_bars.parquet").num_rows
+
+
+def test_text_after_an_object_is_not_json(spark):
+    from minutebars.functions.text import is_json_object
+
+    texts = {'{"a": 1}': True, ' {"a": [1, "]"]}\n': True, "{}": True, '{"a":1}] junk': False, '{"a":1},0] junk': False, '{"a":1}}': False,
+             '{"a":1} {"b":2}': False, '{"a":1},{"b":2}': False, "[1]": False, '"{}"': False, "": False, '{"a":': False}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r.t: r.ok for r in rows.select("t", is_json_object(F.col("t")).alias("ok")).collect()} == texts
+
+
+def test_history_reads_only_the_requested_times(spark, sf001):
+    from minutebars.plans import requests
+
+    plan = requests.query_history(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    scan = next(part for part in plan.split("FileScan")[1:] if "minute_bars" in part)
+    assert "timestamp" in scan.split("DataFilters:")[1].split("Format:")[0].replace("isnotnull(timestamp", "")
+
+
+def test_sector_requests_list_their_members(spark):
+    from minutebars.operators.requests import sector_members
+
+    wanted = spark.createDataFrame([("f1", "a", "Banks"), ("f2", "b", "None")], "file_name string, id string, sector string")
+    members = spark.createDataFrame([("Banks", " 600000.sh"), ("Banks", "600000.SH"), ("Banks", "000001.SZ"), ("Banks", None), ("Cars", "1")],
+                                    "sector string, ts_code string")
+    assert rows_of(sector_members(wanted, members), ["id", "codes", "count"]) == [("a", ("000001.SZ", "600000.SH"), 2), ("b", (), 0)]
+
+
+def test_validation_writes_and_fails(spark, sf001):
     import pytest as _pytest
 
     from minutebars.operators.runs import RunFailed
 
     root = tempfile.mkdtemp(prefix="validation-")
-    verdicts = publish.validate_batch_job(spark, sf001, root, strict=False)
+    verdicts = publish.validate_batch(spark, sf001, root)
     statuses = {r.status for r in verdicts.collect()}
     assert spark.read.json(f"{root}/summary").count() == verdicts.count()
     failures = spark.read.option("header", True).csv(f"{root}/failures")
@@ -197,7 +243,7 @@ def test_validate_batch_job_writes_and_fails(spark, sf001):
     if "fail" in statuses:
         assert failures.count() > 0
         with _pytest.raises(RunFailed):
-            publish.validate_batch_job(spark, sf001, tempfile.mkdtemp(prefix="validation-"))
+            publish.validation_summary(spark, sf001, tempfile.mkdtemp(prefix="validation-"), strict=True)
 
 
 def test_single_shuffle_overlay_equals_two_step(spark, data_root):

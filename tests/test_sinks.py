@@ -113,8 +113,20 @@ def test_snapshot_keeps_other_instruments_and_months(spark, tmp_path):
 def test_unreadable_files_are_reported(spark, tmp_path):
     (tmp_path / "broken.parquet").write_bytes(b"not a table, but it names SecretVendor")
     (tmp_path / "clean.txt").write_text("nothing here")
-    facts = files.file_facts(files.list_files(spark, str(tmp_path)))
-    assert rows_of(files.scan_markers(facts, ["secretvendor"])) == [("broken.parquet", "unreadable")]
+    listed = files.list_files(spark, str(tmp_path))
+    assert rows_of(files.scan_markers(listed, ["secretvendor"])) == [("broken.parquet", "unreadable")]
+
+
+def test_files_of_all_levels_are_listed_and_searched_to_their_end(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "CHUNK", 1000)
+    names = ["top.txt", "a/one.txt", "a/b/two.txt", "a/b/c/d/three.txt", "a/b/_hidden.txt"]
+    for i, name in enumerate(names):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("é" * (995 + i) + "Secret" + "Vendor" * (i % 2) + "x" * 10)
+    listed = files.list_files(spark, str(tmp_path))
+    assert sorted(r.relative for r in listed.collect()) == sorted(names)
+    assert {r.size for r in listed.where("relative = 'a/b/two.txt'").collect()} == {2 * 997 + 16}
+    assert rows_of(files.scan_markers(listed, ["secretvendor"])) == [("a/b/c/d/three.txt", "text"), ("a/one.txt", "text")]
 
 
 def test_mirrored_part_has_one_receipt(spark, tmp_path):
