@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from minutebars.llm.words import documents, slices
 
 EDIT_SHARE = 0.05
-LEAST_CHARS = 40
+# Shorter items could be met by chance, so that only their exact words count, and are reported as such.
+SHORT_CHARS = 40
 #: Characters of benchmark items that one search automaton covers; larger benchmarks take several passes.
 PASS_CHARS = 4_000_000
 
@@ -52,13 +53,13 @@ def least_edits(pattern: str, text: str, most: int) -> tuple[int, int] | None:
     return best
 
 
-def _search(items: list[tuple[int, str]], share: float):
+def _search(items: list[tuple[int, str]], share: float, exact_below: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import ahocorasick
 
         places = defaultdict(list)
         for number, (_, item) in enumerate(items):
-            count = int(len(item) * share) + 1
+            count = int(len(item) * share) + 1 if len(item) >= exact_below else 1
             cuts = [len(item) * i // count for i in range(count + 1)]
             for a, b in zip(cuts, cuts[1:]):
                 places[item[a:b]].append((number, a))
@@ -77,6 +78,11 @@ def _search(items: list[tuple[int, str]], share: float):
                             starts[number].add(end + 1 - length - a)
                     for number, at in starts.items():
                         item_id, item = items[number]
+                        if len(item) < exact_below:
+                            # Words inside others are no match, and neither are changed ones.
+                            if any(f" {text} "[a:a + len(item) + 2] == f" {item} " for a in at):
+                                rows.append((doc_id, item_id, 0, True))
+                            continue
                         most = int(len(item) * share)
                         # An item that has lost its first characters begins before the text does.
                         best, checked = None, -most - 1
@@ -93,20 +99,19 @@ def _search(items: list[tuple[int, str]], share: float):
                             if near and (best is None or near[0] < best[0]):
                                 best = near[0], low + near[1]
                         if best:
-                            rows.append((doc_id, item_id, best[0]))
+                            rows.append((doc_id, item_id, best[0], False))
                 if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)],
-                                                     ["doc_id", "item_id", "edits"])
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["doc_id", "item_id", "edits", "short"])
     return run
 
 
-def _passes(benchmark: DataFrame, least_chars: int) -> Iterator[list[tuple[int, str]]]:
+def _passes(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     """Benchmark items in lists of bounded size, so that no more than one list is in memory at once."""
     held, chars = [], 0
     for item_id, text in benchmark.select(F.col("item_id").cast("long"), "text").where(
             "item_id IS NOT NULL AND text IS NOT NULL").toLocalIterator():
         text = fold(text)
-        if len(text) >= least_chars:
+        if text:
             held.append((item_id, text))
             chars += len(text)
         if chars >= PASS_CHARS:
@@ -117,21 +122,21 @@ def _passes(benchmark: DataFrame, least_chars: int) -> Iterator[list[tuple[int,
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE,
-                      least_chars: int = LEAST_CHARS) -> DataFrame:
+                      exact_below: int = SHORT_CHARS) -> DataFrame:
     """Pairs of documents and benchmark items that they contain.
 
     Returns ``doc_id``, ``item_id`` and ``edits``, the least number of changed,
     missing or added characters, up to ``edit_share`` of the item's length.  Items
-    with fewer than ``least_chars`` folded characters are no evidence and match
-    nothing, and neither do null or empty texts.  Equal rows of ``docs`` or equal
+    with fewer than ``exact_below`` folded characters have to appear word for word, and are marked ``short``
+    because ordinary texts may hold them too.  Null and empty texts match nothing.  Equal rows of ``docs`` or equal
     items give a row each.  Without items or documents the result is empty.
     """
-    schema = "doc_id long, item_id long, edits long"
+    schema = "doc_id long, item_id long, edits long, short boolean"
     texts = documents(docs)
-    found = [texts.mapInArrow(_search(items, edit_share), schema) for items in _passes(benchmark, least_chars)]
+    found = [texts.mapInArrow(_search(items, edit_share, exact_below), schema) for items in _passes(benchmark)]
     return reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], schema)
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that contain no benchmark item, all columns kept; rows without a doc_id stay."""
-    return docs.join(benchmark_matches(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The documents that contain no benchmark item but short ones, all columns kept; rows without a doc_id stay."""
+    return docs.join(benchmark_matches(docs, benchmark).where("NOT short").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)

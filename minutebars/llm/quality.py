@@ -137,12 +137,12 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["label"], pa.array(cut, pa.binary())], ["label", "chunks"])
 
 
-def fit(docs: DataFrame, labels: DataFrame) -> Weights:
+def fit(docs: DataFrame, labels: DataFrame) -> Weights | None:
     """Learn from labelled documents, equally many of both labels as far as they go.
 
     ``labels`` has ``doc_id`` and ``label`` (1 good, 0 bad).  Of each label the
     SAMPLE_DOCUMENTS ids with the least hash are used, so the sample that reaches the
-    driver has a fixed size at most.  Rows with nulls are not used.
+    driver has a fixed size at most.  Rows with nulls are not used.  None when no labelled text is left.
     """
     known = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").select(F.col("doc_id").cast("long").alias("doc_id"),
                                                                          F.col("label").cast("int").alias("label"))
@@ -150,7 +150,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> Weights:
     rows = (documents(docs).where("text <> ''").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
             .select("doc_id", "text", "label").mapInArrow(_cut, "label int, chunks binary").toPandas())
     if not len(rows):
-        raise ValueError("no labelled texts to learn quality from")
+        return None
     rows = rows.sort_values(["chunks", "label"], ignore_index=True)
     chunks = np.frombuffer(b"".join(rows["chunks"]), np.uint8).reshape(len(rows), SAMPLE_CHUNKS, -1)
     return train(chunks, rows["label"].to_numpy(np.float32))
@@ -166,6 +166,11 @@ def _rate(weights: Weights):
     return run
 
 
-def quality_scores(docs: DataFrame, weights: Weights) -> DataFrame:
-    """Return ``doc_id`` and ``score`` (0 bad to 1 good) for every row with a doc_id; empty and null texts have 0."""
+def quality_scores(docs: DataFrame, weights: Weights | None) -> DataFrame:
+    """Return ``doc_id`` and ``score`` (0 bad to 1 good) for every row with a doc_id; empty and null texts have 0.
+
+    Without weights, as nothing could be learned, all other texts have 0.5.
+    """
+    if weights is None:
+        return documents(docs).select("doc_id", F.when(F.col("text") == "", 0.0).otherwise(0.5).alias("score"))
     return documents(docs).mapInArrow(_rate(weights), "doc_id long, score double")

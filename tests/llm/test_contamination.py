@@ -44,13 +44,15 @@ def test_equals_distance_to_every_document(make, spark):
     for i, text in docs:
         for j, item in items:
             distance = table_distance(fold(item), fold(text))
-            if len(fold(item)) >= 40 and distance <= int(0.05 * len(fold(item))):
-                expected.add((i, j, distance))
+            if len(fold(item)) < 40:
+                expected |= {(i, j, 0, True)} if f" {fold(item)} " in f" {fold(text)} " else set()
+            elif distance <= int(0.05 * len(fold(item))):
+                expected.add((i, j, distance, False))
     docs += [(900, None), (901, ""), (None, items[0][1])]
-    benchmark = spark.createDataFrame(items + [(50, None), (51, "of the"), (None, "x" * 50)], "item_id long, text string")
+    benchmark = spark.createDataFrame(items + [(50, None), (51, "?!"), (None, "x" * 50)], "item_id long, text string")
     assert {tuple(r) for r in benchmark_matches(make(docs), benchmark).collect()} == expected and len(expected) > 20
     left = {r.doc_id for r in without_benchmark(make(docs), benchmark).collect()}
-    assert left == {i for i, _ in docs} - {i for i, _, _ in expected}
+    assert left == {i for i, _ in docs} - {i for i, *_ in expected}
     assert benchmark_matches(make([]), benchmark).count() == 0
     assert benchmark_matches(make(docs), benchmark.limit(0)).count() == 0
 
@@ -61,6 +63,14 @@ def test_documents_that_begin_inside_an_item(make, spark):
     docs = [(cut, item[cut:] + " and more") for cut in range(8)]
     benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
     most = int(0.05 * len(item))
-    expected = {(i, 1, table_distance(item, fold(text))) for i, text in docs}
+    expected = {(i, 1, table_distance(item, fold(text)), False) for i, text in docs}
     assert {tuple(r) for r in benchmark_matches(make(docs), benchmark).collect()} == {x for x in expected if x[2] <= most}
     assert most == 4
+
+
+def test_short_items_count_word_for_word(make, spark):
+    benchmark = spark.createDataFrame([(1, "What is the capital of France?"), (2, "an apple")], "item_id long, text string")
+    docs = make([(1, "Quiz: what is  the capital -- of France"), (2, "what is the capital of Francesca"), (3, "An apple"),
+                 (4, "than apple"), (5, "what was the capital of france"), (6, "pan apples. An apple, an apple")])
+    assert {tuple(r) for r in benchmark_matches(docs, benchmark).collect()} == {(1, 1, 0, True), (3, 2, 0, True), (6, 2, 0, True)}
+    assert without_benchmark(docs, benchmark).count() == 6

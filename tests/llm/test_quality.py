@@ -48,5 +48,4 @@ def test_held_out_texts_and_odd_rows(make, spark):
     odd = quality.quality_scores(make([(1, None), (1, ""), (2, "é"), (None, "x")]), weights).collect()
     assert sorted(r.doc_id for r in odd) == [1, 1, 2] and all(0 <= r.score <= 1 for r in odd)
     assert quality.quality_scores(make([]), weights).count() == 0
-    with pytest.raises(ValueError, match="no labelled"):
-        quality.fit(make(rows), labels.limit(0))
+    assert quality.fit(make(rows), labels.limit(0)) is None
