@@ -133,6 +133,18 @@ def write_mirror(raw: DataFrame, root: str) -> None:
     _dynamic(rows).partitionBy("part").options(**PARQUET_OPTIONS).parquet(root)
 
 
+def write_withdrawn(contents: DataFrame, parts: str) -> None:
+    """Add to the list of withdrawn parts, which lies in the folder of parts itself; the parts stay where they are."""
+    contents.coalesce(1).write.mode("append").json(f"{parts.rstrip('/')}/withdrawn")
+
+
+def read_withdrawn(spark: SparkSession, parts: str) -> DataFrame:
+    """The withdrawn parts of a folder with what they held (``part_file``, ``rows``, ``content``)."""
+    listed = f"{parts.rstrip('/')}/withdrawn"
+    schema = "part_file string, rows long, content decimal(38,0)"
+    return spark.read.schema(schema).json(listed) if _exists(spark, listed) else spark.createDataFrame([], schema)
+
+
 def write_mirror_receipts(receipts: DataFrame, root: str) -> None:
     """Store the receipts of mirrored parts; a part that is mirrored again replaces its receipt."""
     n = int(receipts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
