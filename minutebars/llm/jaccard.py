@@ -257,13 +257,14 @@ def _links(firsts: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     # A doc_id with several texts can link to itself, which no group shows.
     again = firsts.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("node"))
     labels = groups.union(again.join(groups, "node", "left_anti").select("node", F.col("node").alias("component")))
-    members = materialize(firsts.join(labels, firsts.doc_id == labels.node).select(
-        "component", "digest", "size", "copies", "shared"), "group_members")
+    # Only labels are written; the sets themselves move once, into their tiles.
+    labels = materialize(labels, "group_labels")
+    members = firsts.select("doc_id", "size").join(labels, F.col("doc_id") == F.col("node"))
     tiles = F.greatest(F.least(F.ceil(F.count(F.lit(1)) / TILE_SETS), F.lit(SPREAD_TILES)),
                        F.ceil(F.count(F.lit(1)) / MOST_TILE_SETS), F.ceil(F.sum("size") / MOST_TILE_SHINGLES))
     large = materialize(members.groupBy("component").agg(tiles.alias("tiles")).where("tiles > 1"), "large_groups")
-    dealt = members.join(large, "component", "left").withColumn("tiles", F.coalesce("tiles", F.lit(1)))
-    dealt = dealt.withColumn("tile", F.expr("pmod(xxhash64(digest), tiles)")).withColumn(
+    placed = labels.join(large, "component", "left").withColumn("tiles", F.coalesce("tiles", F.lit(1)))
+    dealt = firsts.drop("prefix").join(placed, F.col("doc_id") == F.col("node")).withColumn("tile", F.expr("pmod(xxhash64(digest), tiles)")).withColumn(
         "with", F.explode(F.expr("sequence(0L, tiles - 1)")))
     return (dealt.select("component", F.least("tile", "with").alias("low"), F.greatest("tile", "with").alias("high"),
                          "tile", "digest", "size", "copies", "shared")
