@@ -14,14 +14,13 @@ from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from minutebars.llm.tokens import encoder
-from minutebars.llm.words import documents, slices
+from minutebars.llm.words import all_documents, slices
 from minutebars.session import materialize
 
 OPEN_SEQUENCES = 64
@@ -88,7 +87,7 @@ class Packer:
 class _Piece:
     """A stretch of a document's ids."""
 
-    def __init__(self, doc_id: int, ids: np.ndarray, start: int, end: int):
+    def __init__(self, doc_id: int | None, ids: np.ndarray, start: int, end: int):
         self.doc_id, self.ids, self.start, self.end = doc_id, ids, start, end
 
     def __len__(self) -> int:
@@ -116,7 +115,8 @@ def _pack(vocabulary: str, end_id: int, size: int):
 
         def table() -> pa.RecordBatch:
             names = [column.split()[0] for column in _PIECES.split(", ")]
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
+            doc_ids, *others = zip(*rows)
+            return pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), *map(pa.array, others)], names)
 
         for batch in batches:
             for start, stop in slices(batch["text"]):
@@ -134,8 +134,9 @@ def _pack(vocabulary: str, end_id: int, size: int):
 
 
 def _merge(size: int):
-    def run(pieces: pd.DataFrame) -> pd.DataFrame:
+    def run(table: pa.Table) -> pa.Table:
         """Put whole leftovers together, the largest first, each where it leaves the least room."""
+        pieces = table.select(["sequence_id", "length", "offset"]).to_pandas()
         lengths = pieces.groupby("sequence_id")["length"].sum().sort_index().sort_values(ascending=False, kind="stable")
         room: list[tuple[int, int]] = []
         moved = {}
@@ -144,9 +145,9 @@ def _merge(size: int):
             left, target = room.pop(at) if at < len(room) else (size, sequence)
             moved[sequence] = (target, size - left)
             insort(room, (left - length, target))
-        pieces["offset"] += pieces["sequence_id"].map(lambda s: moved[s][1])
-        pieces["sequence_id"] = pieces["sequence_id"].map(lambda s: moved[s][0])
-        return pieces
+        changed = {"offset": pieces["offset"] + pieces["sequence_id"].map(lambda s: moved[s][1]),
+                   "sequence_id": pieces["sequence_id"].map(lambda s: moved[s][0])}
+        return pa.table([pa.array(changed[c], pa.int64()) if c in changed else table[c] for c in table.column_names], table.column_names)
     return run
 
 
@@ -157,9 +158,9 @@ def pack_documents(docs: DataFrame, vocabulary: str, size: int = 2048, end_id: i
     of the piece in the document's ids, ``ids_crc32``, ``doc_tokens`` (the document's
     number of ids), ``sequence_id`` and ``offset`` in the sequence.  Every id lies in
     exactly one piece, and a sequence has no gaps.  Null and empty texts have only the
-    end id.  Rows that repeat a doc_id are packed each.
+    end id.  Rows that repeat a doc_id are packed each, and so are rows without one.
     """
-    pieces = materialize(documents(docs).mapInArrow(_pack(vocabulary, end_id, size), _PIECES), "packed_pieces")
+    pieces = materialize(all_documents(docs).mapInArrow(_pack(vocabulary, end_id, size), _PIECES), "packed_pieces")
     group = F.expr(f"(sequence_id >> 32) div {MERGED_PARTITIONS}")
-    merged = pieces.where("leftover").groupBy(group).applyInPandas(_merge(size), _PIECES)
+    merged = pieces.where("leftover").groupBy(group).applyInArrow(_merge(size), _PIECES)
     return pieces.where("NOT leftover").unionByName(merged).drop("leftover")

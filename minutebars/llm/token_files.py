@@ -5,11 +5,11 @@ id is subtracted, the rest is packed at a width that fits most of the block, and
 the few larger values keep their upper bits in an exception list.
 
 File layout, little-endian:
-    8 bytes     magic ``PFORIDS1``
+    8 bytes     magic ``PFORIDS2``
     blocks      packed bits, blocks of one width together
     exceptions  in the order of their blocks: a position byte and 4 upper bytes each
     index       16 bytes a block: start in the file (8), least id (4), width (1), exceptions (1), unused (2)
-    documents   16 bytes each: doc_id (8) and number of ids (8)
+    documents   17 bytes each: doc_id (8), number of ids (8) and whether it has a doc_id (1)
     24 bytes    numbers of ids, blocks and documents
 """
 
@@ -26,20 +26,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from minutebars.llm.tokens import encoder
-from minutebars.llm.words import documents, slices
+from minutebars.llm.words import all_documents, slices
 from minutebars.session import materialize, scratch_dir
 
-MAGIC = b"PFORIDS1"
+MAGIC = b"PFORIDS2"
 BLOCK = 128
 #: The width is the least that fits this share of a block.
 FITTING = 0.9
 FILE_IDS = 1 << 22
 _INDEX = np.dtype([("start", "<u8"), ("least", "<u4"), ("width", "u1"), ("exceptions", "u1"), ("unused", "<u2")])
 _EXCEPTION = np.dtype([("position", "u1"), ("upper", "<u4")])
-_DOCUMENT = np.dtype([("doc_id", "<i8"), ("ids", "<u8")])
+_DOCUMENT = np.dtype([("doc_id", "<i8"), ("ids", "<u8"), ("named", "u1")])
 
 
-def pack(ids: np.ndarray, doc_ids: list[int], sizes: list[int]) -> bytes:
+def pack(ids: np.ndarray, doc_ids: list[int | None], sizes: list[int]) -> bytes:
     """The content of a file with these ids, of which each document owns the next ``sizes`` ones."""
     count = -(-len(ids) // BLOCK)
     padded = np.zeros(count * BLOCK, np.uint32)
@@ -67,12 +67,13 @@ def pack(ids: np.ndarray, doc_ids: list[int], sizes: list[int]) -> bytes:
     exceptions["position"], exceptions["upper"] = position, upper[block, position]
     parts.append(exceptions.tobytes())
     owners = np.zeros(len(doc_ids), _DOCUMENT)
-    owners["doc_id"], owners["ids"] = doc_ids, sizes
+    owners["doc_id"], owners["ids"] = [i or 0 for i in doc_ids], sizes
+    owners["named"] = [i is not None for i in doc_ids]
     return b"".join([*parts, index.tobytes(), owners.tobytes(), np.array([len(ids), count, len(doc_ids)], "<u8").tobytes()])
 
 
 def unpack(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The ids in a file and its documents (``doc_id`` and number of ``ids``)."""
+    """The ids in a file and its documents (``doc_id``, number of ``ids``, and ``named`` if it has a doc_id)."""
     if data[:8] != MAGIC:
         raise ValueError("not a token file")
     total, count, owners = np.frombuffer(data, "<u8", 3, len(data) - 24).astype(int)
@@ -136,7 +137,7 @@ def _read(folder: str):
                 data = memoryview(ids.astype("<u4").tobytes())
                 starts = ends - owners["ids"].astype(np.int64)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(owners["doc_id"]), pa.array(starts + before), pa.array(owners["ids"].astype(np.int64)),
+                    pa.array(owners["doc_id"], mask=owners["named"] == 0), pa.array(starts + before), pa.array(owners["ids"].astype(np.int64)),
                     pa.array([bytes(data[4 * a:4 * b]) for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())],
                     ["doc_id", "start", "n_tokens", "ids"])
     return run
@@ -149,10 +150,11 @@ def write_token_files(docs: DataFrame, vocabulary: str, end_id: int = 1, folder:
     order), ``file`` and ``ids`` (how many it holds).  Files take up at most about
     FILE_IDS ids and one text.  ``folder`` must be shared by all executors and is a
     fresh one of the session if not given.  Null texts are empty and have only the
-    end id; rows that repeat a doc_id are written one after another.
+    end id; rows that repeat a doc_id are written one after another, and rows without one behind all others.
     """
     folder = folder or scratch_dir(docs.sparkSession, "token_files")
-    ordered = documents(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    by_id = F.col("doc_id").asc_nulls_last()
+    ordered = all_documents(docs).repartitionByRange(by_id).sortWithinPartitions(by_id, "text")
     files = ordered.mapInArrow(_write(folder, vocabulary, end_id), "part long, number long, file string, ids long")
     return folder, materialize(files, "token_file_list")
 

@@ -30,14 +30,18 @@ _LOWER[ord("A"):ord("Z") + 1] += 32
 _powers: dict[int, np.ndarray] = {}
 
 
+def all_documents(docs: DataFrame) -> DataFrame:
+    """``doc_id`` as long and ``text``, null as empty, of every row, also of those without a doc_id."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+
+
 def documents(docs: DataFrame) -> DataFrame:
     """The two columns that text operators read: ``doc_id`` as long and ``text``, null as empty.
 
     Other columns are ignored whatever their names.  Rows without a doc_id
     cannot be referred to in a result and are left out.
     """
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                       F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).where("doc_id IS NOT NULL")
+    return all_documents(docs).where("doc_id IS NOT NULL")
 
 
 def _power(base: int, size: int) -> np.ndarray:

@@ -18,22 +18,23 @@ def test_file_round_trip(size, top):
     ids = rng.integers(0, top, size, dtype=np.uint64).astype(np.uint32)
     ids[rng.random(size) < 0.05] = top - 1
     owners = [(-5, size // 3), (2**40, size - size // 3)]
-    found, listed = unpack(pack(ids, *map(list, zip(*owners))))
-    assert found.tolist() == ids.tolist() and [tuple(x) for x in listed.tolist()] == owners
+    found, listed = unpack(pack(ids, *map(list, zip(*owners, (None, 0)))))
+    assert found.tolist() == ids.tolist()
+    assert listed.tolist() == [(*owner, 1) for owner in owners] + [(0, 0, 0)]
 
 
 def texts():
     rng = random.Random(2)
     rows = [(i, " ".join(rng.choices(["the", "Word,", "é.", "x\n"], k=rng.choice([1, 20, 900])))) for i in range(60)]
     rng.shuffle(rows)
-    return rows + [(100, None), (-7, ""), (101, "the " * 9000), (102, "same"), (102, "same")]
+    return rows + [(100, None), (-7, ""), (101, "the " * 9000), (102, "same"), (102, "same"), (None, "Word, the")]
 
 
 def whole_ids(name, rows):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    return [(i, tokenizer.encode(t or "", add_special_tokens=False).ids + [1]) for i, t in sorted(rows, key=lambda x: x[0])]
+    return [(i, tokenizer.encode(t or "", add_special_tokens=False).ids + [1]) for i, t in sorted(rows, key=lambda x: (x[0] is None, x[0]))]
 
 
 def test_files_hold_all_ids_in_order(make):
