@@ -31,3 +31,9 @@ def test_raw_rows_are_moved_before_they_are_sorted(raw):
     kept = snapshot.dedup_keep_last(raw)
     assert rows_of(kept, ["trade_time", "close"]) == [(T(2024, 1, 2, 9, 30), None), (T(2024, 1, 2, 9, 31), 3.0)]
     assert not sorts_what_it_reads(kept)
+
+
+def test_rebuilt_and_stored_bars_are_moved_before_they_are_sorted(spark, raw):
+    compacted = snapshot.compact_parts(snapshot.scan_raw_parts(raw))
+    assert rows_of(compacted, ["timestamp", "close"]) == [(T(2024, 1, 2, 9, 30), None), (T(2024, 1, 2, 9, 31), 3.0)]
+    assert not sorts_what_it_reads(compacted)
