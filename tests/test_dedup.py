@@ -6,6 +6,7 @@ import pytest
 from helpers import rows_of
 
 from minutebars.operators import snapshot
+from minutebars.plans import publish
 from minutebars.schemas import RAW_BARS
 
 T = dt.datetime
@@ -37,3 +38,12 @@ def test_rebuilt_and_stored_bars_are_moved_before_they_are_sorted(spark, raw):
     compacted = snapshot.compact_parts(snapshot.scan_raw_parts(raw))
     assert rows_of(compacted, ["timestamp", "close"]) == [(T(2024, 1, 2, 9, 30), None), (T(2024, 1, 2, 9, 31), 3.0)]
     assert not sorts_what_it_reads(compacted)
+
+
+def test_snapshot_is_written_from_bars_moved_before_they_are_sorted(spark, raw, tmp_path, monkeypatch):
+    raw.write.parquet(f"{tmp_path}/raw_bars.parquet")
+    written, write = [], publish.store.write_snapshot
+    monkeypatch.setattr(publish.store, "write_snapshot", lambda bars, root: (written.append(bars), write(bars, root)))
+    assert rows_of(publish.write_snapshot(spark, str(tmp_path)), ["timestamp", "close"]) == [
+        (T(2024, 1, 2, 9, 30), None), (T(2024, 1, 2, 9, 31), 3.0)]
+    assert not sorts_what_it_reads(written[0])
