@@ -33,3 +33,9 @@ def test_stored_bars_do_not_move_to_find_published_instruments(spark, raw, store
     versions = publication.apply_in_order(stored, snapshot.scan_raw_parts(raw), F.broadcast(publications))
     assert versions.count() == 2
     assert "SortMergeJoin" not in plan(versions)
+
+
+def test_stored_bars_do_not_move_to_find_overlaid_instruments(raw, stored):
+    after = snapshot.overlay_parts(stored, snapshot.scan_raw_parts(raw))
+    assert after.count() == 3
+    assert "SortMergeJoin" not in plan(after)
