@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from minutebars.operators import publication, snapshot
 from minutebars.schemas import PUBLIC_BARS, RAW_BARS
+from minutebars.sources import sinks
 
 T = dt.datetime
 PART = "stock/600000_SH/part_a.parquet"
@@ -28,6 +29,12 @@ def stored(spark):
     return spark.createDataFrame(bars, PUBLIC_BARS).withColumns({"_src_file": F.lit("s"), "_src_row": F.lit(0).cast("long")})
 
 
+def test_parts_do_not_move_when_none_is_withdrawn(spark, raw, tmp_path):
+    used = publication.without_withdrawn(raw, sinks.read_withdrawn(spark, str(tmp_path)))
+    assert used.count() == 1
+    assert "Exchange" not in plan(used)
+
+
 def test_stored_bars_do_not_move_to_find_published_instruments(spark, raw, stored):
     publications = spark.createDataFrame([(T(2024, 1, 3), PART, "r", "600000.SH")], "completed_at timestamp_ntz, part_file string, run_id string, ts_code string")
     versions = publication.apply_in_order(stored, snapshot.scan_raw_parts(raw), F.broadcast(publications))
