@@ -77,11 +77,16 @@ def _bar_time(text: Column) -> Column:
     return parsed.cast("timestamp_ntz")
 
 
-def _number(text: Column) -> Column:
-    """A finite double from JSON text, else NULL (numeric strings count)."""
-    unquoted = F.regexp_replace(text, r'^"(.*)"\z', "$1")
-    value = F.when(unquoted.rlike(NUMBER), unquoted.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+def _numbers(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Columns of JSON texts as finite doubles, else NULL (numeric strings count)."""
+    def each(df: DataFrame, change) -> DataFrame:
+        others = [c for c in df.columns if c not in names]
+        packed = df.select(*others, F.struct(*names).alias("_texts"))
+        return evaluate_once(packed, **{n: change(F.col(f"_texts.{n}")) for n in names}).drop("_texts")
+
+    unquoted = each(rows, lambda text: F.regexp_replace(text, r'^"(.*)"\z', "$1"))
+    values = each(unquoted, lambda text: F.when(text.rlike(NUMBER), text.try_cast("double")))
+    return values.withColumns({n: F.when(~F.isnan(n) & (F.abs(n) != F.lit(float("inf"))), F.col(n)) for n in names})
 
 
 def decode_bars(scanned: DataFrame) -> DataFrame:
@@ -115,22 +120,15 @@ def decode_bars(scanned: DataFrame) -> DataFrame:
     )
     good = pairs.where((F.size("_items") % 2 == 0) & ~bad_pair)
     rows = good.select("response_id", F.posexplode("_pairs").alias("pos", "p"))
-    names = F.filter(F.col("p.kv"), lambda x, i: i % 2 == 0)
-    vals = F.filter(F.col("p.kv"), lambda x, i: i % 2 == 1)
-    rows = rows.select(
-        "response_id",
-        F.col("pos").cast("long").alias("pos"),
-        F.col("p.ts").alias("trade_time"),
-        F.arrays_zip(names.alias("n"), vals.alias("v")).alias("_kv"),
+    rows = rows.select("response_id", F.col("pos").cast("long").alias("pos"), F.col("p.ts").alias("trade_time"), F.col("p.kv").alias("_kv"))
+    # From last to first, so that the first match of a name has its last value.
+    fields = evaluate_once(
+        rows,
+        _names=F.reverse(F.filter("_kv", lambda x, i: i % 2 == 0)),
+        _values=F.reverse(F.filter("_kv", lambda x, i: i % 2 == 1)),
     )
-    def named(field: str):
-        return lambda z: z["n"] == field
-
-    fields = []
-    for name in BAR_FIELDS:
-        last = F.try_element_at(F.filter("_kv", named(name)), F.lit(-1))
-        fields.append(_number(last["v"]).alias(name))
-    return rows.select("response_id", "pos", "trade_time", *fields)
+    texts = [F.get("_values", F.array_position("_names", name).cast("int") - 1).alias(name) for name in BAR_FIELDS]
+    return _numbers(fields.select("response_id", "pos", "trade_time", *texts), BAR_FIELDS)
 
 
 def clip_to_range(decoded: DataFrame, answers: DataFrame) -> DataFrame:
