@@ -47,3 +47,16 @@ def test_snapshot_is_written_from_bars_moved_before_they_are_sorted(spark, raw,
     assert rows_of(publish.write_snapshot(spark, str(tmp_path)), ["timestamp", "close"]) == [
         (T(2024, 1, 2, 9, 30), None), (T(2024, 1, 2, 9, 31), 3.0)]
     assert not sorts_what_it_reads(written[0])
+
+
+def test_new_snapshot_moves_bars_once(spark, raw, tmp_path, monkeypatch):
+    raw.write.parquet(f"{tmp_path}/raw_bars.parquet")
+    written, write = [], publish.store.by_stored_range
+    monkeypatch.setattr(publish.store, "by_stored_range", lambda bars, *n: (written.append(bars), write(bars, *n))[1])
+    bars = snapshot.compact_parts(snapshot.scan_raw_parts(spark.read.parquet(f"{tmp_path}/raw_bars.parquet")), ranged=True)
+    assert bars._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    for _ in range(2):  # the second version replaces the first
+        publish.store.write_snapshot(bars, f"{tmp_path}/stored")
+        assert rows_of(publish.store.read_snapshot(spark, f"{tmp_path}/stored"), ["timestamp", "close"]) == [
+            (T(2024, 1, 2, 9, 30), None), (T(2024, 1, 2, 9, 31), 3.0)]
+    assert len(written) == 1
